@@ -73,3 +73,22 @@ def hhmm_ok(c: Column | str) -> Column:
     """True when a clock value is null or a valid HHMM time (00:00-23:59)."""
     c = _col(c)
     return c.isNull() | ((c >= 0) & (F.floor(c / 100) <= 23) & (c % 100 <= 59))
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value`` (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_double(value: float | None) -> str:
+    """A Spark SQL double literal that reads back exactly."""
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    value = float(value)
+    if value != value or value in (float("inf"), float("-inf")):
+        return f"CAST('{value}' AS DOUBLE)"
+    return f"{value!r}D"
+
+
+def quoted_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

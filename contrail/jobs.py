@@ -3,58 +3,538 @@ from ``tables_dir`` and returns its result as a DataFrame.
 
 Jobs that write (models, matrices, quarantine and current tables, stream
 progress) put their output under the session's shared checkpoint folder
-(``spark.checkpoint.dir``) in ``contrail/<job name>``, replacing what an
-earlier run left there, and return a DataFrame read back from what they
-wrote.
+(``spark.checkpoint.dir``) in ``contrail/<job>/<input tag>``, replacing what
+an earlier run over the same input left there, and return a DataFrame read
+back from what they wrote.  The input tag keeps runs over different inputs
+apart, so a stream never mixes two inputs' progress.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contrail.plans import presets
-from contrail.schema import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY
+from contrail.operators import deliveries, evaluate, split, validate
+from contrail.plans import presets, saved_models, scoring
+from contrail.plans.formula import FormulaEncoder, level_counts, slot_table
+from contrail.plans.models import (
+    ModelBundle,
+    fit,
+    forest_node_data,
+    logreg_coefficients,
+    ml_input,
+    score,
+)
+from contrail.schema import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TARGETS, Target, model_id
 from contrail.session import work_path
-from contrail.sources.tables import read_flight_records
+from contrail.sources import csv_lines
+from contrail.sources.tables import (
+    read_csv_lines,
+    read_flight_records,
+    read_forest_nodes,
+    read_model_slots,
+    read_scheduled_flights,
+    read_scored_flights,
+    stream_path,
+)
+from contrail.streaming import jobs as streams
+
+
+def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    tag = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, job, tag)
+
+
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.current_flights(read_flight_records(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Evaluation of logged scores
+
+def binarize_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged prediction as a strict 0/1 class (threshold 0.5)."""
+    return evaluate.binarized_rows(read_scored_flights(spark, tables_dir))
+
+
+def filter_misclassified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged rows whose label differs from the binarized prediction."""
+    return evaluate.misclassified(read_scored_flights(spark, tables_dir))
+
+
+def filter_correct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged rows whose label equals the binarized prediction."""
+    return evaluate.correct(read_scored_flights(spark, tables_dir))
+
+
+def errors_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misclassified rows per run and true label."""
+    return evaluate.errors_by_label(read_scored_flights(spark, tables_dir))
+
+
+def correct_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correctly classified rows per run and true label."""
+    return evaluate.correct_by_label(read_scored_flights(spark, tables_dir))
+
+
+def select_count_for_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The label-0 error count of each run (no row when a run has none)."""
+    return evaluate.select_count_for_label(evaluate.errors_by_label(read_scored_flights(spark, tables_dir)), 0.0)
+
+
+def first_value_or_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of labels 0 and 1 for every run, zero when absent."""
+    return evaluate.errors_for_labels(read_scored_flights(spark, tables_dir), (0.0, 1.0))
+
+
+def confusion_counts_pos1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion cells per run with label 1 positive."""
+    return evaluate.confusion_counts(read_scored_flights(spark, tables_dir), positive=1.0)
+
+
+def confusion_counts_pos0(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion cells per run with label 0 positive."""
+    return evaluate.confusion_counts(read_scored_flights(spark, tables_dir), positive=0.0)
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-row matrix of every run, each target with its own positive class."""
+    cells = evaluate.confusion_counts(read_scored_flights(spark, tables_dir))
+    return evaluate.confusion_matrix(cells)
+
+
+def accuracy_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy in percent per run."""
+    return evaluate.accuracy(evaluate.confusion_counts(read_scored_flights(spark, tables_dir)))
+
+
+def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells, rows scored and accuracy of every run in one pass."""
+    return evaluate.evaluation_report(read_scored_flights(spark, tables_dir))
+
+
+def parquet_sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each run's matrix to its own Parquet folder, twice; read all back."""
+    out = output_dir(spark, "parquet_sink_overwrite", tables_dir)
+    cells = evaluate.confusion_counts(read_scored_flights(spark, tables_dir))
+    matrix = presets.write_table(evaluate.confusion_matrix(cells).coalesce(1), f"{out}/matrix")
+    runs = [(r["target"], r["algorithm"]) for r in matrix.select(*evaluate.RUN).distinct().collect()]
+    for _ in range(2):
+        for target, algorithm in runs:
+            (matrix.where((F.col("target") == target) & (F.col("algorithm") == algorithm))
+             .select("predicted_label", "y_is_0", "y_is_1")
+             .write.mode("overwrite").parquet(f"{out}/runs/target={target}/algorithm={algorithm}"))
+    if not runs:
+        return matrix
+    return spark.read.parquet(f"{out}/runs").select(
+        "target", "algorithm", "predicted_label", "y_is_0", "y_is_1")
+
+
+def probability_threshold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells and accuracy per run at class-1 probability cuts 0.1 ... 0.9."""
+    return evaluate.probability_threshold_counts(read_scored_flights(spark, tables_dir))
+
+
+def accuracy_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells and accuracy per run and carrier."""
+    return evaluate.accuracy_by_airline(read_scored_flights(spark, tables_dir), _current(spark, tables_dir))
+
+
+def misclassified_flights_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misclassified rows with carrier, route, departure time and month."""
+    return evaluate.misclassified_detail(read_scored_flights(spark, tables_dir), _current(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Export lines
+
+def csv_scan_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines read leniently by position into the flight schema."""
+    return csv_lines.lenient_scan(read_csv_lines(spark, tables_dir))
+
+
+def csv_scan_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines a strict read rejects, with reasons, written to a quarantine table."""
+    out = output_dir(spark, "csv_scan_quarantine", tables_dir)
+    _, rejected = csv_lines.strict_scan(read_csv_lines(spark, tables_dir))
+    return presets.write_table(rejected, f"{out}/quarantine")
+
+
+def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each export file's header names the schema in order."""
+    return csv_lines.header_check(read_csv_lines(spark, tables_dir))
+
+
+def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted lines into a typed table; rejected lines into a quarantine."""
+    out = output_dir(spark, "csv_ingest", tables_dir)
+    classified = csv_lines.classify(read_csv_lines(spark, tables_dir))
+    classified = presets.write_table(classified, f"{out}/classified")
+    csv_lines.rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return presets.write_table(csv_lines.accepted_rows(classified), f"{out}/flights")
+
+
+def csv_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest as a restartable stream over the export lines."""
+    out = output_dir(spark, "csv_incremental_ingest", tables_dir)
+    streams.csv_ingest_stream(spark, stream_path(tables_dir, "flight_csv_lines"), out)
+    return streams.read_ingested(spark, out)
+
+
+# ---------------------------------------------------------------------------
+# Flight deliveries
+
+def flight_records_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert deliveries into the current flight table (one row per flight)."""
+    out = output_dir(spark, "flight_records_current", tables_dir)
+    records = read_flight_records(spark, tables_dir)
+    return deliveries.upsert_current(records, f"{out}/current")
+
+
+def duplicate_flight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights delivered more than once, with row and version counts."""
+    return deliveries.duplicate_report(read_flight_records(spark, tables_dir))
+
+
+def late_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries ingested more than seven days after the flight date."""
+    return deliveries.late_rows(read_flight_records(spark, tables_dir), 7)
+
+
+def validate_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries breaking the model rules, written to a quarantine table."""
+    out = output_dir(spark, "validate_flight_rows", tables_dir)
+    return presets.write_table(validate.violations(read_flight_records(spark, tables_dir)),
+                               f"{out}/quarantine")
+
+
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 50 deliveries by FLIGHT_ID, then INGESTED_AT."""
+    return deliveries.preview(read_flight_records(spark, tables_dir), 50)
+
+
+def restrict_to_airport(spark: SparkSession, tables_dir: str, airport: str | None = None) -> DataFrame:
+    """Deliveries from or to one airport (default: the most frequent destination)."""
+    records = read_flight_records(spark, tables_dir)
+    airport = airport or deliveries.most_frequent_value(records, "DESTINATION_AIRPORT")
+    return deliveries.restrict_to_airport(records, airport)
+
+
+def label_delay_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """0/1 delay labels from delay minutes (threshold 15)."""
+    return deliveries.delay_labels(read_flight_records(spark, tables_dir), 15)
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flight's keyed bucket and side (about 70/30)."""
+    return split.split_assignment(read_flight_records(spark, tables_dir))
+
+
+def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable rows and label-1 share per side of the split, per target."""
+    return split.split_balance(_current(spark, tables_dir))
 
 
-def _preset_job(spark: SparkSession, tables_dir: str, name: str, target, algorithm: str) -> DataFrame:
+def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value counts and shares of the three labels over current flights."""
+    return split.class_balance(_current(spark, tables_dir))
+
+
+def approx_distinct_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct values of each string column (HyperLogLog++, 1% error)."""
     records = read_flight_records(spark, tables_dir)
-    return presets.preset(records, work_path(spark, name), target, algorithm)
+    columns = ("AIRLINE", "TAIL_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+    wide = records.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in columns])
+    rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("approx_distinct"))
+                     for c in columns])
+    return wide.select(F.inline(rows))
+
+
+# ---------------------------------------------------------------------------
+# Formula encoding
+
+def _usable(current: DataFrame, target: Target) -> DataFrame:
+    return split.usable_rows(current, target).select("FLIGHT_ID", *target.formula.columns)
+
+
+def formula_fit_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Levels of every string term of the three formulas, most frequent first."""
+    current = _current(spark, tables_dir)
+    parts = [level_counts(_usable(current, t), t.formula.string_terms)
+             .select(F.lit(t.column).alias("target"), "column", "level", "n_rows", "level_index", "dropped")
+             for t in TARGETS]
+    return presets.union_all(parts)
+
+
+def formula_slot_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feature slot of the three formulas, in slot order."""
+    current = _current(spark, tables_dir)
+    encoders = {t.column: FormulaEncoder(t.formula).fit(_usable(current, t)) for t in TARGETS}
+    return slot_table(spark, encoders)
+
+
+def _encode_job(spark: SparkSession, tables_dir: str, target: Target) -> DataFrame:
+    current = _current(spark, tables_dir)
+    usable = _usable(current, target)
+    encoder = FormulaEncoder(target.formula).fit(usable)
+    return encoder.encode(usable, keep=["FLIGHT_ID"])
+
+
+def formula_encode_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature arrays and labels of usable current flights, cancellation formula."""
+    return _encode_job(spark, tables_dir, CANCELLATION)
+
+
+def formula_encode_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature arrays and labels of usable current flights, departure formula."""
+    return _encode_job(spark, tables_dir, DEPARTURE_DELAY)
+
+
+def formula_encode_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature arrays and labels of usable current flights, arrival formula."""
+    return _encode_job(spark, tables_dir, ARRIVAL_DELAY)
+
+
+def formula_encode_keep_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upcoming flights encoded with all levels kept; unknown values give zeros."""
+    current = _current(spark, tables_dir)
+    encoder = FormulaEncoder(DEPARTURE_DELAY.formula).fit(_usable(current, DEPARTURE_DELAY))
+    schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
+    return scoring.encode_keep_invalid(encoder, schedule)
+
+
+def unseen_levels_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier/airport values of upcoming flights never seen in past flights."""
+    schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
+    return scoring.unseen_levels(schedule, read_flight_records(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Training presets
+
+def _preset_job(spark: SparkSession, tables_dir: str, target: Target, algorithm: str) -> DataFrame:
+    out = output_dir(spark, model_id(target, algorithm), tables_dir)
+    return presets.preset(read_flight_records(spark, tables_dir), out, target, algorithm)
 
 
 def cancellation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest on CANCELLED (positive class 1): cells, rows tested and accuracy."""
-    return _preset_job(spark, tables_dir, "cancellation_forest", CANCELLATION, "forest")
+    return _preset_job(spark, tables_dir, CANCELLATION, "forest")
 
 
 def cancellation_logreg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic model on CANCELLED (positive class 1)."""
-    return _preset_job(spark, tables_dir, "cancellation_logreg", CANCELLATION, "logreg")
+    return _preset_job(spark, tables_dir, CANCELLATION, "logreg")
 
 
 def departure_delay_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest on DEPARTURE_DELAY_INDEX (positive class 0)."""
-    return _preset_job(spark, tables_dir, "departure_delay_forest", DEPARTURE_DELAY, "forest")
+    return _preset_job(spark, tables_dir, DEPARTURE_DELAY, "forest")
 
 
 def departure_delay_logreg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic model on DEPARTURE_DELAY_INDEX (positive class 0)."""
-    return _preset_job(spark, tables_dir, "departure_delay_logreg", DEPARTURE_DELAY, "logreg")
+    return _preset_job(spark, tables_dir, DEPARTURE_DELAY, "logreg")
 
 
 def arrival_delay_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest on ARRIVAL_DELAY_INDEX (positive class 0)."""
-    return _preset_job(spark, tables_dir, "arrival_delay_forest", ARRIVAL_DELAY, "forest")
+    return _preset_job(spark, tables_dir, ARRIVAL_DELAY, "forest")
 
 
 def arrival_delay_logreg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic model on ARRIVAL_DELAY_INDEX (positive class 0)."""
-    return _preset_job(spark, tables_dir, "arrival_delay_logreg", ARRIVAL_DELAY, "logreg")
+    return _preset_job(spark, tables_dir, ARRIVAL_DELAY, "logreg")
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All six presets on one flight table, one report row each."""
-    out = work_path(spark, "model_comparison")
+    out = output_dir(spark, "model_comparison", tables_dir)
     runs = presets.run_presets(read_flight_records(spark, tables_dir), out)
     return presets.comparison_report(runs, out)
+
+
+def airport_model_comparison(spark: SparkSession, tables_dir: str, airport: str | None = None) -> DataFrame:
+    """The six presets on one airport's flights (default: most frequent destination)."""
+    out = output_dir(spark, "airport_model_comparison", tables_dir)
+    records = read_flight_records(spark, tables_dir)
+    airport = airport or deliveries.most_frequent_value(records, "DESTINATION_AIRPORT")
+    runs = presets.run_presets(records, out, airport=airport)
+    return presets.comparison_report(runs, out)
+
+
+def score_test_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scored held-out rows of all six presets, written as one table."""
+    out = output_dir(spark, "score_test_flights", tables_dir)
+    runs = presets.run_presets(read_flight_records(spark, tables_dir), out)
+    scored = presets.union_all([r.scored[a] for r in runs.values() for a in r.scored])
+    return presets.write_table(scored.select(*presets.SCORED_COLUMNS), f"{out}/scored_test_flights")
+
+
+def _train_side(spark: SparkSession, tables_dir: str, out: str, target: Target):
+    current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
+    usable = _usable(current, target)
+    encoder = FormulaEncoder(target.formula).fit(usable)
+    train, test = split.train_test(encoder.encode(usable, keep=["FLIGHT_ID"]))
+    return encoder, ml_input(train, ["FLIGHT_ID"]), ml_input(test, ["FLIGHT_ID"])
+
+
+def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forests for the three targets, exposed as a readable node table."""
+    out = output_dir(spark, "forest_fit", tables_dir)
+    current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
+    tables = []
+    for t in TARGETS:
+        usable = _usable(current, t)
+        encoder = FormulaEncoder(t.formula).fit(usable)
+        train, _ = split.train_test(encoder.encode(usable, keep=["FLIGHT_ID"]))
+        model = fit("forest", ml_input(train, ["FLIGHT_ID"]))
+        mid = model_id(t, "forest")
+        path = f"{out}/models/{mid}"
+        model.write().overwrite().save(path)
+        nodes = forest_node_data(spark, path).select(F.lit(mid).alias("model_id"), "treeID", "nodeData")
+        names = spark.createDataFrame([(mid, i, n) for i, n in enumerate(encoder.slot_names())],
+                                      "model_id string, slot int, name string")
+        tables.append(saved_models.describe_forest(nodes, names))
+    return presets.write_table(presets.union_all(tables), f"{out}/nodes")
+
+
+def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic models for the three targets: intercept and coefficient by slot."""
+    out = output_dir(spark, "logreg_fit", tables_dir)
+    current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
+    tables = []
+    for t in TARGETS:
+        usable = _usable(current, t)
+        encoder = FormulaEncoder(t.formula).fit(usable)
+        train, _ = split.train_test(encoder.encode(usable, keep=["FLIGHT_ID"]))
+        model = fit("logreg", ml_input(train, ["FLIGHT_ID"]))
+        tables.append(logreg_coefficients(spark, model, encoder.slot_names())
+                      .select(F.lit(model_id(t, "logreg")).alias("model_id"), "name", "coefficient"))
+    return presets.union_all(tables)
+
+
+def _save_and_reload(spark: SparkSession, tables_dir: str, job: str, algorithm: str) -> DataFrame:
+    out = output_dir(spark, job, tables_dir)
+    _, train, test = _train_side(spark, tables_dir, out, DEPARTURE_DELAY)
+    model = fit(algorithm, train)
+    path = f"{out}/model"
+    model.write().overwrite().save(path)
+    from contrail.plans.models import load_model
+
+    reloaded = load_model(algorithm, path)
+    before = score(model, test, ["FLIGHT_ID"]).select(
+        "FLIGHT_ID", F.col("probability_1").alias("p_before"), F.col("prediction").alias("y_before"))
+    after = score(reloaded, test, ["FLIGHT_ID"]).select("FLIGHT_ID", "probability_1", "prediction")
+    checked = after.join(before, "FLIGHT_ID").select(
+        "FLIGHT_ID", "probability_1", "prediction",
+        ((F.col("probability_1") == F.col("p_before")) & (F.col("prediction") == F.col("y_before")))
+        .alias("same"))
+    checked = presets.write_table(checked, f"{out}/scores")
+    mismatched = checked.where(~F.col("same")).count()
+    if mismatched:
+        raise AssertionError(f"{mismatched} test flights scored differently after reloading the model")
+    return checked.drop("same")
+
+
+def forest_save(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the departure-delay forest, reload it, and score test flights with it."""
+    return _save_and_reload(spark, tables_dir, "forest_save", "forest")
+
+
+def logreg_save(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the departure-delay logistic model, reload it, and score test flights."""
+    return _save_and_reload(spark, tables_dir, "logreg_save", "logreg")
+
+
+def model_bundle_save(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save encoder and logistic model as one unit; reload it to score raw upcoming flights."""
+    out = output_dir(spark, "model_bundle_save", tables_dir)
+    encoder, train, _ = _train_side(spark, tables_dir, out, DEPARTURE_DELAY)
+    ModelBundle("logreg", encoder, fit("logreg", train)).save(spark, f"{out}/bundle")
+    bundle = ModelBundle.load(spark, f"{out}/bundle")
+    schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
+    return bundle.score_raw(schedule, ["FLIGHT_ID"]).select("FLIGHT_ID", "probability_1", "prediction")
+
+
+def score_scheduled_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic models of the three targets score every upcoming flight."""
+    out = output_dir(spark, "score_scheduled_flights", tables_dir)
+    runs = presets.run_presets(read_flight_records(spark, tables_dir), out, algorithms=("logreg",))
+    bundles = {col: ModelBundle.load(spark, f"{out}/models/{model_id(r.target, 'logreg')}")
+               for col, r in runs.items()}
+    schedule = presets.write_table(scoring.latest_schedule(read_scheduled_flights(spark, tables_dir)),
+                                   f"{out}/schedule")
+    return presets.write_table(scoring.score_upcoming(bundles, schedule), f"{out}/predictions")
+
+
+# ---------------------------------------------------------------------------
+# Saved model tables
+
+def forest_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every split and leaf of the saved forests, with slot names."""
+    return saved_models.describe_forest(read_forest_nodes(spark, tables_dir), read_model_slots(spark, tables_dir))
+
+
+def forest_tree_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes, leaves, depth and root rows of each saved tree."""
+    return saved_models.tree_shape(read_forest_nodes(spark, tables_dir))
+
+
+def forest_split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which slots the saved forests split on, how often, with how much gain."""
+    return saved_models.split_summary(read_forest_nodes(spark, tables_dir), read_model_slots(spark, tables_dir))
+
+
+def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved models with target, algorithm, slot and tree counts."""
+    return saved_models.model_catalog(read_model_slots(spark, tables_dir), read_forest_nodes(spark, tables_dir))
+
+
+def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upcoming flights scored by walking the saved forests."""
+    scorers = saved_models.forest_scorers(read_forest_nodes(spark, tables_dir), read_model_slots(spark, tables_dir))
+    schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
+    return saved_models.score_with_models(schedule, ["FLIGHT_ID"], scorers)
+
+
+def logreg_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upcoming flights scored with the saved logistic coefficients."""
+    scorers = saved_models.logreg_scorers(read_model_slots(spark, tables_dir))
+    schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
+    return saved_models.score_with_models(schedule, ["FLIGHT_ID"], scorers)
+
+
+# ---------------------------------------------------------------------------
+# Streams
+
+def stream_flight_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current flight table kept up to date from a stream of deliveries."""
+    out = output_dir(spark, "stream_flight_merge", tables_dir)
+    streams.flight_merge_stream(spark, stream_path(tables_dir, "flight_records"), out)
+    return streams.read_merged_flights(spark, out)
+
+
+def stream_score_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest prediction per upcoming flight from a stream of publications."""
+    out = output_dir(spark, "stream_score_flights", tables_dir)
+    model = saved_models.load_slot_models(read_model_slots(spark, tables_dir),
+                                          ["departure_delay_logreg"])["departure_delay_logreg"]
+    streams.score_stream(spark, stream_path(tables_dir, "scheduled_flights"), model, out)
+    return streams.read_stream_scores(spark, out)
+
+
+def stream_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running confusion cells and accuracy per run over a stream of scores."""
+    out = output_dir(spark, "stream_confusion_counts", tables_dir)
+    streams.confusion_stream(spark, stream_path(tables_dir, "scored_flights"), out)
+    return streams.read_confusion(spark, out)
+
+
+def stream_validate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of rule-breaking deliveries, checked as they stream in."""
+    out = output_dir(spark, "stream_validate_flights", tables_dir)
+    streams.validate_stream(spark, stream_path(tables_dir, "flight_records"), out)
+    return streams.read_stream_quarantine(spark, out)

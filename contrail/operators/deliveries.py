@@ -175,3 +175,25 @@ FROM flight_records
 PREVIEW_SQL = """
 SELECT * FROM flight_records ORDER BY FLIGHT_ID, INGESTED_AT LIMIT 50
 """
+
+
+def upsert_current(new_deliveries: DataFrame, path: str, key: str = KEY, order: str = VERSION) -> DataFrame:
+    """Upsert deliveries into the current table stored at ``path``.
+
+    A delivery replaces a flight's row only when its ``order`` value is
+    greater, so late or repeated deliveries never overwrite newer ones, and
+    re-running with the same input leaves the table unchanged.  The merge is
+    staged next to the table because Spark cannot overwrite a table it is
+    reading in the same job.
+    """
+    from contrail.session import path_exists
+
+    spark = new_deliveries.sparkSession
+    merged = new_deliveries
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        existing = spark.read.schema(new_deliveries.schema).parquet(path)
+        merged = existing.unionByName(new_deliveries)
+    staging = f"{path}_staging"
+    latest_per_key(merged, key, order).write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.columns import quoted_name, sql_string
 from contrail.schema import Formula
 
 # Above this many levels a dense one-hot encoding stops being sensible; the
@@ -57,6 +58,20 @@ def level_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return ranked.withColumn("dropped", F.col("level_index") == F.max("level_index").over(by_col))
 
 
+def one_hot(column: str, levels: list[str]) -> Column:
+    """``[column == levels[0], column == levels[1], ...]`` as doubles.
+
+    The level-to-position map is a literal, so each row does one lookup and
+    one array build, and generated code stays small for thousands of levels.
+    The expression is handed to the JVM as SQL text, parsed once.
+    """
+    if not levels:
+        return F.array().cast(T.ArrayType(T.DoubleType()))
+    pairs = ", ".join(f"{sql_string(v)}, {i}" for i, v in enumerate(levels))
+    index = f"try_element_at(map({pairs}), {quoted_name(column)})"
+    return F.expr(f"transform(sequence(0, {len(levels) - 1}), i -> IF(i = {index}, 1.0D, 0.0D))")
+
+
 @dataclass
 class FittedEncoder:
     """A fitted formula: the ordered levels of every string term."""
@@ -79,8 +94,8 @@ class FittedEncoder:
         return len(self.slot_names())
 
     # -- expressions ---------------------------------------------------------
-    def slot_values(self, keep_all_levels: bool = False) -> list[Column]:
-        """One double column per slot.
+    def term_arrays(self, keep_all_levels: bool = False) -> list[Column]:
+        """Per term, its slot values as an array of doubles.
 
         With ``keep_all_levels`` every level (the last included) gets a slot
         and a null number becomes NaN, for scoring rows that may be unknown.
@@ -90,14 +105,17 @@ class FittedEncoder:
             c = F.col(term)
             if term in self.levels:
                 kept = self.levels[term] if keep_all_levels else self.levels[term][:-1]
-                out += [F.when(c == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in kept]
+                out.append(one_hot(term, kept))
             else:
                 num = c.cast("double")
-                out.append(F.coalesce(num, F.lit(float("nan"))) if keep_all_levels else num)
+                out.append(F.array(F.coalesce(num, F.lit(float("nan"))) if keep_all_levels else num))
         return out
 
     def features_array(self, keep_all_levels: bool = False) -> Column:
-        return F.array(*self.slot_values(keep_all_levels)).cast(T.ArrayType(T.DoubleType()))
+        """All slots as one ``array<double>`` in slot order."""
+        arrays = self.term_arrays(keep_all_levels)
+        out = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+        return out.cast(T.ArrayType(T.DoubleType()))
 
     def known_condition(self) -> Column:
         """True when every term is non-null and every string value is a level."""
@@ -170,3 +188,119 @@ def slot_table(spark: SparkSession, encoders: dict[str, FittedEncoder]) -> DataF
     """``(target, slot, name)`` for fitted encoders keyed by target column."""
     rows = [(t, i, n) for t, enc in encoders.items() for i, n in enumerate(enc.slot_names())]
     return spark.createDataFrame(rows, "target string, slot int, name string")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements over the raw tables stating the same results.
+
+def _usable_sql(target) -> str:
+    conds = [f"{c} IS NOT NULL" for c in target.formula.terms] + [f"{target.column} IN (0, 1)"]
+    return " AND ".join(conds)
+
+
+_CURRENT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY FLIGHT_ID ORDER BY INGESTED_AT DESC) AS rn
+  FROM flight_records) WHERE rn = 1
+"""
+
+
+def _levels_sql(target) -> str:
+    parts = [f"SELECT '{t}' AS \"column\", {t} AS level, count(*) AS n_rows FROM u GROUP BY {t}"
+             for t in target.formula.string_terms]
+    return f"""
+SELECT '{target.column}' AS target, "column", level, CAST(n_rows AS BIGINT) AS n_rows,
+       CAST(row_number() OVER (PARTITION BY \"column\" ORDER BY n_rows DESC, level) - 1 AS INTEGER) AS level_index,
+       row_number() OVER (PARTITION BY \"column\" ORDER BY n_rows DESC, level)
+         = count(*) OVER (PARTITION BY \"column\") AS dropped
+FROM (WITH u AS (SELECT * FROM ({_CURRENT_SQL}) WHERE {_usable_sql(target)})
+      {' UNION ALL '.join(parts)})"""
+
+
+def _slots_sql(target, keep_all_levels: bool = False) -> str:
+    """(target, slot, name, term, level) in slot order for one formula."""
+    pieces = []
+    for pos, term in enumerate(target.formula.terms):
+        if term in target.formula.string_terms:
+            pieces.append(f"SELECT {pos} AS pos, level_index AS sub, '{term}_' || level AS name, "
+                          f"'{term}' AS term, level FROM lv WHERE \"column\" = '{term}'"
+                          + ("" if keep_all_levels else " AND NOT dropped"))
+        else:
+            pieces.append(f"SELECT {pos} AS pos, 0 AS sub, '{term}' AS name, '{term}' AS term, "
+                          f"CAST(NULL AS VARCHAR) AS level")
+    return f"""
+SELECT '{target.column}' AS target,
+       CAST(row_number() OVER (ORDER BY pos, sub) - 1 AS INTEGER) AS slot, name, term, level
+FROM (WITH lv AS ({_levels_sql(target)}) {' UNION ALL '.join(pieces)})"""
+
+
+def _term_value_sql(target, row: str = "r") -> str:
+    cases = " ".join(f"WHEN '{t}' THEN {row}.{t}" for t in target.formula.string_terms)
+    return f"(CASE s.term {cases} END)"
+
+
+def _num_value_sql(target, row: str = "r") -> str:
+    nums = [t for t in target.formula.terms if t not in target.formula.string_terms]
+    cases = " ".join(f"WHEN '{t}' THEN CAST({row}.{t} AS DOUBLE)" for t in nums)
+    return f"(CASE s.term {cases} END)"
+
+
+def _encode_sql(target) -> str:
+    return f"""
+WITH s AS ({_slots_sql(target)}),
+r AS (SELECT * FROM ({_CURRENT_SQL}) WHERE {_usable_sql(target)})
+SELECT r.FLIGHT_ID,
+       list(CASE WHEN s.level IS NULL THEN {_num_value_sql(target)}
+                 WHEN {_term_value_sql(target)} = s.level THEN 1.0 ELSE 0.0 END::DOUBLE ORDER BY s.slot) AS features,
+       CAST(any_value(r.{target.column}) AS DOUBLE) AS label
+FROM r CROSS JOIN s GROUP BY r.FLIGHT_ID
+"""
+
+
+def _all_targets():
+    from contrail.schema import TARGETS
+
+    return TARGETS
+
+
+FIT_LEVELS_SQL = "\nUNION ALL\n".join(_levels_sql(t) for t in _all_targets())
+SLOT_NAMES_SQL = "\nUNION ALL\n".join(
+    f"SELECT target, slot, name FROM ({_slots_sql(t)})" for t in _all_targets())
+ENCODE_CANCELLATION_SQL = _encode_sql(_all_targets()[0])
+ENCODE_DEPARTURE_SQL = _encode_sql(_all_targets()[1])
+ENCODE_ARRIVAL_SQL = _encode_sql(_all_targets()[2])
+
+_LATEST_SCHEDULE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY FLIGHT_ID ORDER BY PUBLISHED_AT DESC) AS rn
+  FROM scheduled_flights) WHERE rn = 1
+"""
+
+
+def _keep_invalid_sql(target) -> str:
+    nums = " ".join(f"WHEN '{t}' THEN coalesce(CAST(r.{t} AS DOUBLE), CAST('NaN' AS DOUBLE))"
+                    for t in target.formula.terms if t not in target.formula.string_terms)
+    return f"""
+WITH s AS ({_slots_sql(target, keep_all_levels=True)}),
+r AS ({_LATEST_SCHEDULE_SQL})
+SELECT r.FLIGHT_ID,
+       list(CASE WHEN s.level IS NULL THEN (CASE s.term {nums} END)
+                 WHEN {_term_value_sql(target)} = s.level THEN 1.0 ELSE 0.0 END::DOUBLE ORDER BY s.slot) AS features
+FROM r CROSS JOIN s GROUP BY r.FLIGHT_ID
+"""
+
+
+ENCODE_KEEP_INVALID_SQL = _keep_invalid_sql(_all_targets()[1])
+
+UNSEEN_LEVELS_SQL = f"""
+WITH sched AS ({_LATEST_SCHEDULE_SQL}),
+s AS (SELECT 'AIRLINE' AS "column", AIRLINE AS value FROM sched
+      UNION ALL SELECT 'ORIGIN_AIRPORT', ORIGIN_AIRPORT FROM sched
+      UNION ALL SELECT 'DESTINATION_AIRPORT', DESTINATION_AIRPORT FROM sched),
+k AS (SELECT DISTINCT 'AIRLINE' AS "column", AIRLINE AS value FROM flight_records
+      UNION SELECT 'ORIGIN_AIRPORT', ORIGIN_AIRPORT FROM flight_records
+      UNION SELECT 'DESTINATION_AIRPORT', DESTINATION_AIRPORT FROM flight_records)
+SELECT "column", value, CAST(count(*) AS BIGINT) AS n_flights
+FROM s WHERE value IS NOT NULL AND NOT EXISTS (SELECT 1 FROM k WHERE k."column" = s."column" AND k.value = s.value)
+GROUP BY "column", value
+"""
