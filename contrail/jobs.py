@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from contrail.plans.models import (
     ModelBundle,
     fit,
     forest_node_data,
+    load_model,
     logreg_coefficients,
-    ml_input,
     score,
 )
 from contrail.schema import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TARGETS, Target, model_id
@@ -279,7 +280,8 @@ def _encode_job(spark: SparkSession, tables_dir: str, target: Target) -> DataFra
     current = _current(spark, tables_dir)
     usable = _usable(current, target)
     encoder = FormulaEncoder(target.formula).fit(usable)
-    return encoder.encode(usable, keep=["FLIGHT_ID"])
+    vectors = encoder.to_vectors(usable, keep=["FLIGHT_ID"])
+    return vectors.select("FLIGHT_ID", vector_to_array("features").alias("features"), "label")
 
 
 def formula_encode_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,11 +376,12 @@ def score_test_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train_side(spark: SparkSession, tables_dir: str, out: str, target: Target):
+    """Encoder and (persisted training, test) vectors of one target."""
     current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
     usable = _usable(current, target)
     encoder = FormulaEncoder(target.formula).fit(usable)
-    train, test = split.train_test(encoder.encode(usable, keep=["FLIGHT_ID"]))
-    return encoder, ml_input(train, ["FLIGHT_ID"]), ml_input(test, ["FLIGHT_ID"])
+    train, test = presets.encoded_split(encoder, usable)
+    return encoder, train, test
 
 
 def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,8 +392,9 @@ def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     for t in TARGETS:
         usable = _usable(current, t)
         encoder = FormulaEncoder(t.formula).fit(usable)
-        train, _ = split.train_test(encoder.encode(usable, keep=["FLIGHT_ID"]))
-        model = fit("forest", ml_input(train, ["FLIGHT_ID"]))
+        train, _ = presets.encoded_split(encoder, usable)
+        model = fit("forest", train)
+        train.unpersist()
         mid = model_id(t, "forest")
         path = f"{out}/models/{mid}"
         model.write().overwrite().save(path)
@@ -409,21 +413,21 @@ def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     for t in TARGETS:
         usable = _usable(current, t)
         encoder = FormulaEncoder(t.formula).fit(usable)
-        train, _ = split.train_test(encoder.encode(usable, keep=["FLIGHT_ID"]))
-        model = fit("logreg", ml_input(train, ["FLIGHT_ID"]))
+        train, _ = presets.encoded_split(encoder, usable)
+        model = fit("logreg", presets.training_input(train, "logreg"))
+        train.unpersist()
         tables.append(logreg_coefficients(spark, model, encoder.slot_names())
                       .select(F.lit(model_id(t, "logreg")).alias("model_id"), "name", "coefficient"))
-    return presets.union_all(tables)
+    return presets.write_table(presets.union_all(tables), f"{out}/coefficients")
 
 
 def _save_and_reload(spark: SparkSession, tables_dir: str, job: str, algorithm: str) -> DataFrame:
     out = output_dir(spark, job, tables_dir)
     _, train, test = _train_side(spark, tables_dir, out, DEPARTURE_DELAY)
-    model = fit(algorithm, train)
+    model = fit(algorithm, presets.training_input(train, algorithm))
+    train.unpersist()
     path = f"{out}/model"
     model.write().overwrite().save(path)
-    from contrail.plans.models import load_model
-
     reloaded = load_model(algorithm, path)
     before = score(model, test, ["FLIGHT_ID"]).select(
         "FLIGHT_ID", F.col("probability_1").alias("p_before"), F.col("prediction").alias("y_before"))
@@ -453,7 +457,9 @@ def model_bundle_save(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save encoder and logistic model as one unit; reload it to score raw upcoming flights."""
     out = output_dir(spark, "model_bundle_save", tables_dir)
     encoder, train, _ = _train_side(spark, tables_dir, out, DEPARTURE_DELAY)
-    ModelBundle("logreg", encoder, fit("logreg", train)).save(spark, f"{out}/bundle")
+    ModelBundle("logreg", encoder, fit("logreg", presets.training_input(train, "logreg"))) \
+        .save(spark, f"{out}/bundle")
+    train.unpersist()
     bundle = ModelBundle.load(spark, f"{out}/bundle")
     schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
     return bundle.score_raw(schedule, ["FLIGHT_ID"]).select("FLIGHT_ID", "probability_1", "prediction")
@@ -495,9 +501,9 @@ def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upcoming flights scored by walking the saved forests."""
-    scorers = saved_models.forest_scorers(read_forest_nodes(spark, tables_dir), read_model_slots(spark, tables_dir))
     schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
-    return saved_models.score_with_models(schedule, ["FLIGHT_ID"], scorers)
+    return saved_models.score_forests(schedule, ["FLIGHT_ID"], read_forest_nodes(spark, tables_dir),
+                                      read_model_slots(spark, tables_dir))
 
 
 def logreg_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,10 @@ from pyspark.sql import types as T
 from contrail.functions.columns import quoted_name, sql_string
 from contrail.schema import Formula
 
+# Binary label metadata: classifiers then always see two classes, even when
+# a training sample happens to hold only one.
+BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+
 # Above this many levels a dense one-hot encoding stops being sensible; the
 # fit refuses rather than pulling an unbounded level table to the driver.
 MAX_LEVELS = 100_000
@@ -130,6 +134,51 @@ class FittedEncoder:
     def label(self) -> Column:
         return F.col(self.formula.label).cast("double")
 
+    # -- MLlib vectors -------------------------------------------------------
+    def ml_stages(self, spark: SparkSession) -> list:
+        """JVM transformers that build the (sparse) feature vector.
+
+        One ``StringIndexerModel`` per string term, created from the fitted
+        levels, then a one-hot encoder that drops the last level and an
+        assembler in term order.  Nothing is re-learned from data: the
+        one-hot sizes come from the indexers' metadata.
+        """
+        from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+
+        strings = [t for t in self.formula.terms if t in self.levels]
+        indexers = [StringIndexerModel.from_labels(self.levels[t], inputCol=t, outputCol=f"{t}_index",
+                                                   handleInvalid="error")
+                    for t in strings]
+        stages: list = list(indexers)
+        inputs = [f"{t}_onehot" if t in self.levels else t for t in self.formula.terms]
+        if indexers:
+            schema = T.StructType([T.StructField(t, T.StringType()) for t in strings])
+            empty = spark.createDataFrame([], schema)
+            for ix in indexers:
+                empty = ix.transform(empty)
+            stages.append(OneHotEncoder(
+                inputCols=[f"{t}_index" for t in strings],
+                outputCols=[f"{t}_onehot" for t in strings],
+                dropLast=True, handleInvalid="error").fit(empty))
+        stages.append(VectorAssembler(inputCols=inputs, outputCol="_assembled", handleInvalid="error"))
+        return stages
+
+    def to_vectors(self, df: DataFrame, keep: list[str] | None = None, with_label: bool = True) -> DataFrame:
+        """``keep`` columns, ``features`` (MLlib vector) and ``label`` (double).
+
+        Rows must be usable (non-null terms, known levels).  One-hot slots
+        come out sparse, so the vectors are cheap to cache and to train on.
+        The attribute metadata is dropped so tree learners treat every slot
+        as a continuous feature (a split at 0.5 for a one-hot slot).
+        """
+        from pyspark.ml import PipelineModel
+
+        keep = keep or []
+        labels = [F.col(self.formula.label).cast("double").alias("label", metadata=BINARY_LABEL)] \
+            if with_label else []
+        out = PipelineModel(self.ml_stages(df.sparkSession)).transform(df)
+        return out.select(*keep, F.col("_assembled").alias("features", metadata={}), *labels)
+
     def encode(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """``keep`` columns, ``features array<double>`` and ``label double``.
 
@@ -144,22 +193,30 @@ class FittedEncoder:
         schema = "column string, level string, level_index int"
         return spark.createDataFrame(rows, schema)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the encoder as a small Parquet level table plus its formula."""
-        meta = {"label": self.formula.label, "terms": list(self.formula.terms),
-                "string_terms": list(self.levels.keys())}
-        spark.createDataFrame([(json.dumps(meta),)], "formula string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/formula")
-        self.level_table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/levels")
+    def save(self, spark: SparkSession, path: str, extra: dict | None = None) -> None:
+        """Write the encoder as one small Parquet table: its levels, with the
+        formula (and any ``extra`` settings) as JSON on every row."""
+        meta = json.dumps({"label": self.formula.label, "terms": list(self.formula.terms),
+                           "string_terms": list(self.levels.keys()), **(extra or {})})
+        rows = [(t, v, i, meta) for t, vs in self.levels.items() for i, v in enumerate(vs)]
+        if not rows:
+            rows = [(None, None, None, meta)]
+        spark.createDataFrame(rows, "column string, level string, level_index int, formula string") \
+            .coalesce(1).write.mode("overwrite").parquet(path)
+
+    @staticmethod
+    def read_meta(spark: SparkSession, path: str) -> dict:
+        return json.loads(spark.read.parquet(path).select("formula").first()["formula"])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedEncoder:
-        meta = json.loads(spark.read.parquet(f"{path}/formula").first()["formula"])
+        rows = spark.read.parquet(path).collect()
+        meta = json.loads(rows[0]["formula"])
         formula = Formula(meta["label"], tuple(meta["terms"]))
-        rows = spark.read.parquet(f"{path}/levels").orderBy("column", "level_index").collect()
         levels: dict[str, list[str]] = {t: [] for t in meta["string_terms"]}
-        for r in rows:
-            levels.setdefault(r["column"], []).append(r["level"])
+        for r in sorted((r for r in rows if r["column"] is not None),
+                        key=lambda r: (r["column"], r["level_index"])):
+            levels[r["column"]].append(r["level"])
         return cls(formula, levels)
 
 
@@ -170,16 +227,24 @@ class FormulaEncoder:
         self.formula = formula
         self.max_levels = max_levels
 
+    def string_terms(self, df: DataFrame) -> list[str]:
+        """Terms of string type in ``df``: these are one-hot encoded."""
+        types = dict(df.dtypes)
+        return [t for t in self.formula.terms if types[t] == "string"]
+
     def level_table(self, df: DataFrame) -> DataFrame:
-        return level_counts(df, self.formula.string_terms)
+        return level_counts(df, self.string_terms(df))
 
     def fit(self, df: DataFrame) -> FittedEncoder:
+        """Count levels in one distributed pass; at most ``max_levels + 1``
+        rows come back to the driver, so an exploding vocabulary fails fast
+        instead of flooding it."""
         table = self.level_table(df).select("column", "level", "level_index")
-        n = table.count()
-        if n > self.max_levels:
-            raise ValueError(f"{n} levels exceed the limit of {self.max_levels} for {self.formula}")
-        levels: dict[str, list[str]] = {t: [] for t in self.formula.string_terms}
-        for r in table.orderBy("column", "level_index").collect():
+        rows = table.limit(self.max_levels + 1).collect()
+        if len(rows) > self.max_levels:
+            raise ValueError(f"more than {self.max_levels} levels for {self.formula}")
+        levels: dict[str, list[str]] = {t: [] for t in self.string_terms(df)}
+        for r in sorted(rows, key=lambda r: (r["column"], r["level_index"])):
             levels[r["column"]].append(r["level"])
         return FittedEncoder(self.formula, levels)
 

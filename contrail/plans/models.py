@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.plans.formula import FittedEncoder
+from contrail.plans.formula import BINARY_LABEL, FittedEncoder
 
 # Java string hash of the forest estimator's class name; the seed every
 # saved forest of the project was trained with.
@@ -35,9 +35,7 @@ LOGREG_PARAMS = dict(
     fitIntercept=True, standardization=True, threshold=0.5, aggregationDepth=2,
 )
 
-# Binary label metadata: both classifiers then always see two classes, even
-# when a training sample happens to hold only one.
-_LABEL_META = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+_LABEL_META = BINARY_LABEL
 
 
 def ml_input(encoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -107,36 +105,27 @@ class ModelBundle:
     model: object
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.encoder.save(spark, f"{path}/encoder")
+        self.encoder.save(spark, f"{path}/encoder", {"algorithm": self.algorithm})
         save_model(self.model, f"{path}/classifier")
-        spark.createDataFrame([(self.algorithm,)], "algorithm string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/bundle")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ModelBundle:
-        algorithm = spark.read.parquet(f"{path}/bundle").first()["algorithm"]
         encoder = FittedEncoder.load(spark, f"{path}/encoder")
+        algorithm = FittedEncoder.read_meta(spark, f"{path}/encoder")["algorithm"]
         return cls(algorithm, encoder, load_model(algorithm, f"{path}/classifier"))
 
     def score_raw(self, rows: DataFrame, keep: list[str], skip_unknown: bool = True) -> DataFrame:
         """Score raw rows.  Rows with a null term or an unknown level are
         skipped, or (``skip_unknown=False``) kept with null scores."""
         known = self.encoder.known_condition()
+        vectors = self.encoder.to_vectors(rows.where(known), keep, with_label=False)
+        scored = score(self.model, vectors, keep).select(*keep, "probability_1", "prediction")
         if skip_unknown:
-            vectors = ml_input(rows.where(known).select(
-                *keep, self.encoder.features_array().alias("features"), F.lit(0.0).alias("label")), keep)
-            return score(self.model, vectors, keep)
-        zeros = F.array_repeat(F.lit(0.0), self.encoder.num_slots)
-        flagged = rows.select(
-            *keep, known.alias("_known"),
-            F.when(known, self.encoder.features_array()).otherwise(zeros).alias("features"),
-            F.lit(0.0).alias("label"))
-        scored = score(self.model, ml_input(flagged, [*keep, "_known"]), [*keep, "_known"])
-        return scored.select(
-            *keep,
-            F.when(F.col("_known"), F.col("probability_1")).alias("probability_1"),
-            F.when(F.col("_known"), F.col("prediction")).alias("prediction"),
-        )
+            return scored
+        unknown = rows.where(~known).select(
+            *keep, F.lit(None).cast("double").alias("probability_1"),
+            F.lit(None).cast("double").alias("prediction"))
+        return scored.unionByName(unknown)
 
 
 def forest_node_data(spark: SparkSession, model_path: str) -> DataFrame:

@@ -13,8 +13,10 @@ classifiers, which are therefore tested on the same rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from contrail.operators.deliveries import current_flights, restrict_to_airport
 from contrail.operators.evaluate import confusion_matrix, evaluation_report
 from contrail.operators.split import DEFAULT_CUT, DEFAULT_SEED, train_test, usable_rows
 from contrail.plans.formula import FittedEncoder, FormulaEncoder
-from contrail.plans.models import ModelBundle, fit, ml_input, score
+from contrail.plans.models import ModelBundle, fit, score
 from contrail.schema import ALGORITHMS, TARGETS, Target, model_id
 
 # Every column any of the three formulas reads.
@@ -84,17 +86,62 @@ def run_target(current: DataFrame, target: Target, out_dir: str,
     classifier as one unit), ``scored/<id>`` (held-out rows with scores),
     ``matrices/<id>`` (two-row confusion matrix) and ``reports/<id>``.
     """
-    spark = current.sparkSession
     model_params = model_params or {}
     usable = usable_rows(current, target).select("FLIGHT_ID", *target.formula.columns)
     encoder = FormulaEncoder(target.formula).fit(usable)
-    encoded = encoder.encode(usable, keep=["FLIGHT_ID"])
-    train, test = train_test(encoded, "FLIGHT_ID", seed, cut)
-    train_v, test_v = ml_input(train, ["FLIGHT_ID"]), ml_input(test, ["FLIGHT_ID"])
+    train_v, test_v = encoded_split(encoder, usable, seed, cut)
     run = TargetRun(target, encoder)
+    try:
+        _train_each(run, train_v, test_v, out_dir, algorithms, model_params)
+    finally:
+        train_v.unpersist()
+    return run
+
+
+# Rows per partition the logistic solver gets: each of its up to 100 passes
+# is one job, so small inputs run fastest in few tasks with a one-level
+# aggregation, while large inputs still spread over every core.
+LOGREG_ROWS_PER_PARTITION = 1_000_000
+
+
+def encoded_split(encoder: FittedEncoder, usable: DataFrame, seed: int = DEFAULT_SEED,
+                  cut: int = DEFAULT_CUT) -> tuple[DataFrame, DataFrame]:
+    """Sparse training and test vectors of the usable rows.
+
+    The training side is hash-partitioned by FLIGHT_ID across the cluster's
+    cores and sorted within partitions, so a seeded forest sees the same rows
+    in the same order on every run, and it is persisted (and materialized
+    here) because both classifiers, and the logistic solver's many passes,
+    read it.
+    """
+    spark = usable.sparkSession
+    train, test = train_test(usable, "FLIGHT_ID", seed, cut)
+    n = max(spark.sparkContext.defaultParallelism, 1)
+    train_v = (encoder.to_vectors(train, keep=["FLIGHT_ID"])
+               .repartition(n, "FLIGHT_ID").sortWithinPartitions("FLIGHT_ID")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    train_v.count()
+    return train_v, encoder.to_vectors(test, keep=["FLIGHT_ID"])
+
+
+def training_input(train_v: DataFrame, algorithm: str) -> DataFrame:
+    """The persisted training vectors as each learner reads them best: all
+    partitions for forests, about one partition per million rows (merged
+    without a shuffle) for the logistic solver."""
+    if algorithm != "logreg":
+        return train_v
+    rows = train_v.count()
+    n = train_v.rdd.getNumPartitions()
+    return train_v.coalesce(max(1, min(n, -(-rows // LOGREG_ROWS_PER_PARTITION))))
+
+
+def _train_each(run: TargetRun, train_v: DataFrame, test_v: DataFrame, out_dir: str,
+                algorithms: tuple[str, ...], model_params: dict[str, dict]) -> None:
+    spark = train_v.sparkSession
+    target, encoder = run.target, run.encoder
     for algorithm in algorithms:
         mid = model_id(target, algorithm)
-        model = fit(algorithm, train_v, **model_params.get(algorithm, {}))
+        model = fit(algorithm, training_input(train_v, algorithm), **model_params.get(algorithm, {}))
         bundle = ModelBundle(algorithm, encoder, model)
         bundle.save(spark, f"{out_dir}/models/{mid}")
         scored = score(model, test_v, ["FLIGHT_ID", "label"]).select(
@@ -108,21 +155,28 @@ def run_target(current: DataFrame, target: Target, out_dir: str,
         run.reports[algorithm] = report
         run.scored[algorithm] = scored
         run.bundles[algorithm] = bundle
-    return run
 
 
 def run_presets(records: DataFrame, out_dir: str, targets: tuple[Target, ...] = TARGETS,
                 algorithms: tuple[str, ...] = ALGORITHMS, airport: str | None = None,
-                **kwargs) -> dict[str, TargetRun]:
+                parallelism: int | None = None, **kwargs) -> dict[str, TargetRun]:
     """Run the presets for ``targets`` on one flight table.
 
     With ``airport``, only that airport's current flights are used, and the
-    restriction happens before levels are learned.
+    restriction happens before levels are learned.  Targets are independent,
+    so their jobs are submitted from ``parallelism`` driver threads (default:
+    one per target) and share the cluster, as MLlib's model tuning does.
     """
     current = prepare_current(records, f"{out_dir}/current")
     if airport is not None:
         current = restrict_to_airport(current, airport)
-    return {t.column: run_target(current, t, out_dir, algorithms, **kwargs) for t in targets}
+    workers = parallelism or len(targets)
+    if workers <= 1:
+        return {t.column: run_target(current, t, out_dir, algorithms, **kwargs) for t in targets}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {t.column: pool.submit(run_target, current, t, out_dir, algorithms, **kwargs)
+                   for t in targets}
+        return {col: f.result() for col, f in futures.items()}
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
