@@ -48,8 +48,23 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return work_path(spark, job, tag)
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deliveries.current_flights(read_flight_records(spark, tables_dir))
+MODEL_COLUMNS = presets.MODEL_COLUMNS
+SCHEDULE_MODEL_COLUMNS = ["AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
+                          "SCHEDULED_DEPARTURE", "SCHEDULED_ARRIVAL", "DISTANCE"]
+
+
+def _current(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Current flights narrowed to ``columns`` before the dedup aggregate, so
+    the scan reads only those columns (a struct inside an aggregate would
+    otherwise keep every column alive)."""
+    records = read_flight_records(spark, tables_dir).select("FLIGHT_ID", "INGESTED_AT", *columns)
+    return deliveries.current_flights(records)
+
+
+def _schedule(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Latest publication of each upcoming flight, narrowed to ``columns``."""
+    scheduled = read_scheduled_flights(spark, tables_dir).select("FLIGHT_ID", "PUBLISHED_AT", *columns)
+    return scoring.latest_schedule(scheduled)
 
 
 # ---------------------------------------------------------------------------
@@ -120,15 +135,9 @@ def parquet_sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each run's matrix to its own Parquet folder, twice; read all back."""
     out = output_dir(spark, "parquet_sink_overwrite", tables_dir)
     cells = evaluate.confusion_counts(read_scored_flights(spark, tables_dir))
-    matrix = presets.write_table(evaluate.confusion_matrix(cells).coalesce(1), f"{out}/matrix")
-    runs = [(r["target"], r["algorithm"]) for r in matrix.select(*evaluate.RUN).distinct().collect()]
+    matrix = evaluate.confusion_matrix(cells)
     for _ in range(2):
-        for target, algorithm in runs:
-            (matrix.where((F.col("target") == target) & (F.col("algorithm") == algorithm))
-             .select("predicted_label", "y_is_0", "y_is_1")
-             .write.mode("overwrite").parquet(f"{out}/runs/target={target}/algorithm={algorithm}"))
-    if not runs:
-        return matrix
+        evaluate.write_matrices(matrix, f"{out}/runs")
     return spark.read.parquet(f"{out}/runs").select(
         "target", "algorithm", "predicted_label", "y_is_0", "y_is_1")
 
@@ -140,12 +149,14 @@ def probability_threshold_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 def accuracy_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells and accuracy per run and carrier."""
-    return evaluate.accuracy_by_airline(read_scored_flights(spark, tables_dir), _current(spark, tables_dir))
+    return evaluate.accuracy_by_airline(read_scored_flights(spark, tables_dir),
+                                        _current(spark, tables_dir, ["AIRLINE"]))
 
 
 def misclassified_flights_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Misclassified rows with carrier, route, departure time and month."""
-    return evaluate.misclassified_detail(read_scored_flights(spark, tables_dir), _current(spark, tables_dir))
+    return evaluate.misclassified_detail(read_scored_flights(spark, tables_dir),
+                                         _current(spark, tables_dir, evaluate.DETAIL_COLUMNS))
 
 
 # ---------------------------------------------------------------------------
@@ -235,12 +246,12 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable rows and label-1 share per side of the split, per target."""
-    return split.split_balance(_current(spark, tables_dir))
+    return split.split_balance(_current(spark, tables_dir, MODEL_COLUMNS))
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value counts and shares of the three labels over current flights."""
-    return split.class_balance(_current(spark, tables_dir))
+    return split.class_balance(_current(spark, tables_dir, MODEL_COLUMNS))
 
 
 def approx_distinct_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +273,7 @@ def _usable(current: DataFrame, target: Target) -> DataFrame:
 
 def formula_fit_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Levels of every string term of the three formulas, most frequent first."""
-    current = _current(spark, tables_dir)
+    current = _current(spark, tables_dir, MODEL_COLUMNS)
     parts = [level_counts(_usable(current, t), t.formula.string_terms)
              .select(F.lit(t.column).alias("target"), "column", "level", "n_rows", "level_index", "dropped")
              for t in TARGETS]
@@ -271,13 +282,13 @@ def formula_fit_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def formula_slot_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feature slot of the three formulas, in slot order."""
-    current = _current(spark, tables_dir)
+    current = _current(spark, tables_dir, MODEL_COLUMNS)
     encoders = {t.column: FormulaEncoder(t.formula).fit(_usable(current, t)) for t in TARGETS}
     return slot_table(spark, encoders)
 
 
 def _encode_job(spark: SparkSession, tables_dir: str, target: Target) -> DataFrame:
-    current = _current(spark, tables_dir)
+    current = _current(spark, tables_dir, MODEL_COLUMNS)
     usable = _usable(current, target)
     encoder = FormulaEncoder(target.formula).fit(usable)
     vectors = encoder.to_vectors(usable, keep=["FLIGHT_ID"])
@@ -301,15 +312,15 @@ def formula_encode_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def formula_encode_keep_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upcoming flights encoded with all levels kept; unknown values give zeros."""
-    current = _current(spark, tables_dir)
+    current = _current(spark, tables_dir, MODEL_COLUMNS)
     encoder = FormulaEncoder(DEPARTURE_DELAY.formula).fit(_usable(current, DEPARTURE_DELAY))
-    schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
+    schedule = _schedule(spark, tables_dir, list(DEPARTURE_DELAY.formula.terms))
     return scoring.encode_keep_invalid(encoder, schedule)
 
 
 def unseen_levels_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carrier/airport values of upcoming flights never seen in past flights."""
-    schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
+    schedule = _schedule(spark, tables_dir, list(scoring.CODE_COLUMNS))
     return scoring.unseen_levels(schedule, read_flight_records(spark, tables_dir))
 
 
@@ -461,7 +472,7 @@ def model_bundle_save(spark: SparkSession, tables_dir: str) -> DataFrame:
         .save(spark, f"{out}/bundle")
     train.unpersist()
     bundle = ModelBundle.load(spark, f"{out}/bundle")
-    schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
+    schedule = _schedule(spark, tables_dir, list(DEPARTURE_DELAY.formula.terms))
     return bundle.score_raw(schedule, ["FLIGHT_ID"]).select("FLIGHT_ID", "probability_1", "prediction")
 
 
@@ -471,8 +482,7 @@ def score_scheduled_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = presets.run_presets(read_flight_records(spark, tables_dir), out, algorithms=("logreg",))
     bundles = {col: ModelBundle.load(spark, f"{out}/models/{model_id(r.target, 'logreg')}")
                for col, r in runs.items()}
-    schedule = presets.write_table(scoring.latest_schedule(read_scheduled_flights(spark, tables_dir)),
-                                   f"{out}/schedule")
+    schedule = presets.write_table(_schedule(spark, tables_dir, SCHEDULE_MODEL_COLUMNS), f"{out}/schedule")
     return presets.write_table(scoring.score_upcoming(bundles, schedule), f"{out}/predictions")
 
 
@@ -501,7 +511,7 @@ def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upcoming flights scored by walking the saved forests."""
-    schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
+    schedule = _schedule(spark, tables_dir, SCHEDULE_MODEL_COLUMNS)
     return saved_models.score_forests(schedule, ["FLIGHT_ID"], read_forest_nodes(spark, tables_dir),
                                       read_model_slots(spark, tables_dir))
 
@@ -509,7 +519,7 @@ def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logreg_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upcoming flights scored with the saved logistic coefficients."""
     scorers = saved_models.logreg_scorers(read_model_slots(spark, tables_dir))
-    schedule = scoring.latest_schedule(read_scheduled_flights(spark, tables_dir))
+    schedule = _schedule(spark, tables_dir, SCHEDULE_MODEL_COLUMNS)
     return saved_models.score_with_models(schedule, ["FLIGHT_ID"], scorers)
 
 

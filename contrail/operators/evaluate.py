@@ -173,6 +173,20 @@ def confusion_matrix(cells: DataFrame, group: list[str] | None = None,
     return cells.select(*group, F.inline(rows))
 
 
+def write_matrices(matrix: DataFrame, path: str) -> None:
+    """Write each run's matrix rows to ``path/target=<t>/algorithm=<a>``.
+
+    Dynamic partition overwrite replaces exactly the folders of the runs
+    being written and leaves other runs' folders alone, so re-running never
+    appends; one write job covers every run.
+    """
+    (matrix.repartition(*RUN)
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*RUN)
+     .parquet(path))
+
+
 def accuracy(cells: DataFrame, group: list[str] | None = None) -> DataFrame:
     group = RUN if group is None else group
     return cells.select(*group, accuracy_pct(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn"))

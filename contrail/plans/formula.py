@@ -179,20 +179,7 @@ class FittedEncoder:
         out = PipelineModel(self.ml_stages(df.sparkSession)).transform(df)
         return out.select(*keep, F.col("_assembled").alias("features", metadata={}), *labels)
 
-    def encode(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-        """``keep`` columns, ``features array<double>`` and ``label double``.
-
-        Rows must already be usable (non-null terms, known levels).
-        """
-        keep = keep or []
-        return df.select(*keep, self.features_array().alias("features"), self.label().alias("label"))
-
     # -- persistence ---------------------------------------------------------
-    def level_table(self, spark: SparkSession) -> DataFrame:
-        rows = [(t, v, i) for t, vs in self.levels.items() for i, v in enumerate(vs)]
-        schema = "column string, level string, level_index int"
-        return spark.createDataFrame(rows, schema)
-
     def save(self, spark: SparkSession, path: str, extra: dict | None = None) -> None:
         """Write the encoder as one small Parquet table: its levels, with the
         formula (and any ``extra`` settings) as JSON on every row."""

@@ -135,23 +135,39 @@ def training_input(train_v: DataFrame, algorithm: str) -> DataFrame:
     return train_v.coalesce(max(1, min(n, -(-rows // LOGREG_ROWS_PER_PARTITION))))
 
 
-def _train_each(run: TargetRun, train_v: DataFrame, test_v: DataFrame, out_dir: str,
-                algorithms: tuple[str, ...], model_params: dict[str, dict]) -> None:
+def _train_one(run: TargetRun, algorithm: str, train_v: DataFrame, test_v: DataFrame, out_dir: str,
+               params: dict) -> tuple[str, DataFrame, DataFrame, ModelBundle]:
+    """Train, save, score and evaluate one classifier of a target."""
     spark = train_v.sparkSession
     target, encoder = run.target, run.encoder
-    for algorithm in algorithms:
-        mid = model_id(target, algorithm)
-        model = fit(algorithm, training_input(train_v, algorithm), **model_params.get(algorithm, {}))
-        bundle = ModelBundle(algorithm, encoder, model)
-        bundle.save(spark, f"{out_dir}/models/{mid}")
-        scored = score(model, test_v, ["FLIGHT_ID", "label"]).select(
-            "FLIGHT_ID", F.lit(target.column).alias("target"), F.lit(algorithm).alias("algorithm"),
-            "label", "raw_prediction", "probability", "prediction")
-        scored = write_table(scored, f"{out_dir}/scored/{mid}")
-        report = write_table(evaluation_report(scored).select(*REPORT_COLUMNS).coalesce(1),
-                             f"{out_dir}/reports/{mid}")
-        confusion_matrix(report).select("predicted_label", "y_is_0", "y_is_1") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/matrices/{mid}")
+    mid = model_id(target, algorithm)
+    model = fit(algorithm, training_input(train_v, algorithm), **params)
+    bundle = ModelBundle(algorithm, encoder, model)
+    bundle.save(spark, f"{out_dir}/models/{mid}")
+    scored = score(model, test_v, ["FLIGHT_ID", "label"]).select(
+        "FLIGHT_ID", F.lit(target.column).alias("target"), F.lit(algorithm).alias("algorithm"),
+        "label", "raw_prediction", "probability", "prediction")
+    scored = write_table(scored, f"{out_dir}/scored/{mid}")
+    report = write_table(evaluation_report(scored).select(*REPORT_COLUMNS).coalesce(1),
+                         f"{out_dir}/reports/{mid}")
+    confusion_matrix(report).select("predicted_label", "y_is_0", "y_is_1") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/matrices/{mid}")
+    return algorithm, report, scored, bundle
+
+
+def _train_each(run: TargetRun, train_v: DataFrame, test_v: DataFrame, out_dir: str,
+                algorithms: tuple[str, ...], model_params: dict[str, dict]) -> None:
+    """Both classifiers of a target read the same persisted training vectors;
+    they are independent, so their jobs are submitted from two threads."""
+    def one(algorithm: str):
+        return _train_one(run, algorithm, train_v, test_v, out_dir, model_params.get(algorithm, {}))
+
+    if len(algorithms) == 1:
+        results = [one(algorithms[0])]
+    else:
+        with ThreadPoolExecutor(max_workers=len(algorithms)) as pool:
+            results = list(pool.map(one, algorithms))
+    for algorithm, report, scored, bundle in results:
         run.reports[algorithm] = report
         run.scored[algorithm] = scored
         run.bundles[algorithm] = bundle

@@ -32,6 +32,8 @@ def _norm(v, digits: int):
         f = float(v)
         return ("nan",) if math.isnan(f) else ("n", round(f, digits))
     if isinstance(v, (list, tuple)):
+        if all(type(x) is float for x in v):
+            return ("f",) + tuple("nan" if x != x else round(x, digits) for x in v)
         return ("l",) + tuple(_norm(x, digits) for x in v)
     if hasattr(v, "isoformat"):
         ts = pd.Timestamp(v)

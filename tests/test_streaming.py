@@ -42,8 +42,8 @@ def stage(spark, table: str, scratch: str) -> tuple[str, list[str]]:
     return src, files
 
 
-def release(files: list[str], src: str) -> None:
-    for i, f in enumerate(files):
+def release(files: list[str], src: str, first: int = 0) -> None:
+    for i, f in enumerate(files, start=first):
         shutil.copy(f, f"{src}/chunk-{i:03d}.parquet")
 
 
@@ -61,7 +61,7 @@ def run_in_steps(spark, table, scratch, start, checkpoint_names=("checkpoint",))
     out = f"{scratch}/out"
     release(files[:2], src)
     start(src, out)
-    release(files[2:], src)
+    release(files[2:], src, first=2)
     start(src, out)
     for name in checkpoint_names:
         drop_last_commit(f"{out}/{name}")
