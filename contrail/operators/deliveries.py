@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.session import path_exists
+
 KEY = "FLIGHT_ID"
 VERSION = "INGESTED_AT"
 
@@ -67,9 +69,11 @@ def flight_date(year: str = "YEAR", month: str = "MONTH", day: str = "DAY") -> C
 
 
 def late_rows(records: DataFrame, max_days: int = 7) -> DataFrame:
-    """Deliveries ingested more than ``max_days`` days after the flight date."""
-    day_start = F.col("flight_date").cast("timestamp")
-    age_us = F.unix_micros(F.col(VERSION)) - F.unix_micros(day_start)
+    """Deliveries ingested more than ``max_days`` days after the flight date
+    (its 00:00 UTC; computed from epoch days, so the session time zone does
+    not matter)."""
+    day_start_us = F.unix_date(F.col("flight_date")).cast("bigint") * F.lit(86_400_000_000)
+    age_us = F.unix_micros(F.col(VERSION)) - day_start_us
     return (
         records.select(KEY, VERSION, flight_date().alias("flight_date"))
         .where(age_us > F.lit(max_days * 86_400_000_000))
@@ -186,14 +190,12 @@ def upsert_current(new_deliveries: DataFrame, path: str, key: str = KEY, order:
     staged next to the table because Spark cannot overwrite a table it is
     reading in the same job.
     """
-    from contrail.session import path_exists
-
     spark = new_deliveries.sparkSession
-    merged = new_deliveries
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        existing = spark.read.schema(new_deliveries.schema).parquet(path)
-        merged = existing.unionByName(new_deliveries)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        latest_per_key(new_deliveries, key, order).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    existing = spark.read.schema(new_deliveries.schema).parquet(path)
     staging = f"{path}_staging"
-    latest_per_key(merged, key, order).write.mode("overwrite").parquet(staging)
+    latest_per_key(existing.unionByName(new_deliveries), key, order).write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -8,7 +8,7 @@ could put two deliveries of one flight on different sides.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import keyed_bucket
@@ -101,8 +101,6 @@ def class_balance(current: DataFrame) -> DataFrame:
         for t in TARGETS
     ])).alias("s")).select("s.target", "s.label")
     counts = stacked.groupBy("target", "label").agg(F.count(F.lit(1)).alias("n_rows"))
-    from pyspark.sql.window import Window
-
     total = F.sum("n_rows").over(Window.partitionBy("target"))
     return counts.select("target", "label", "n_rows",
                          (F.col("n_rows").cast("double") / total.cast("double")).alias("share"))

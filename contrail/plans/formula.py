@@ -18,12 +18,14 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.columns import quoted_name, sql_string
-from contrail.schema import Formula
+from contrail.schema import TARGETS, Formula
 
 # Binary label metadata: classifiers then always see two classes, even when
 # a training sample happens to hold only one.
@@ -143,8 +145,6 @@ class FittedEncoder:
         assembler in term order.  Nothing is re-learned from data: the
         one-hot sizes come from the indexers' metadata.
         """
-        from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-
         strings = [t for t in self.formula.terms if t in self.levels]
         indexers = [StringIndexerModel.from_labels(self.levels[t], inputCol=t, outputCol=f"{t}_index",
                                                    handleInvalid="error")
@@ -171,8 +171,6 @@ class FittedEncoder:
         The attribute metadata is dropped so tree learners treat every slot
         as a continuous feature (a split at 0.5 for a one-hot slot).
         """
-        from pyspark.ml import PipelineModel
-
         keep = keep or []
         labels = [F.col(self.formula.label).cast("double").alias("label", metadata=BINARY_LABEL)] \
             if with_label else []
@@ -310,8 +308,6 @@ FROM r CROSS JOIN s GROUP BY r.FLIGHT_ID
 
 
 def _all_targets():
-    from contrail.schema import TARGETS
-
     return TARGETS
 
 
