@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 import duckdb
 import pandas as pd
@@ -45,8 +46,8 @@ def _norm(v, digits: int):
     return ("s", str(v))
 
 
-def normalized(rows, digits: int = 9) -> list[tuple]:
-    return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)
+def normalized(rows, digits: int = 9) -> Counter:
+    return Counter(tuple(_norm(x, digits) for x in r) for r in rows)
 
 
 def assert_matches(df, tables_dir: str, sql: str, digits: int = 9) -> None:
@@ -57,5 +58,7 @@ def assert_matches(df, tables_dir: str, sql: str, digits: int = 9) -> None:
     assert list(df.columns) == cols
     assert len(got) == len(expected)
     a, b = normalized(got, digits), normalized(expected, digits)
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
-    assert not diffs, f"{len(diffs)} rows differ, first: spark={diffs[0][0]} sql={diffs[0][1]}"
+    only_spark, only_sql = a - b, b - a
+    assert not only_spark and not only_sql, (
+        f"{sum(only_spark.values())} rows differ, e.g. spark={next(iter(only_spark), None)} "
+        f"sql={next(iter(only_sql), None)}")
