@@ -12,6 +12,7 @@ apart, so a stream never mixes two inputs' progress.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -395,12 +396,18 @@ def _train_side(spark: SparkSession, tables_dir: str, out: str, target: Target):
     return encoder, train, test
 
 
+def _per_target(fn, targets=TARGETS) -> list:
+    """Run ``fn(target)`` for independent targets from one driver thread each."""
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        return list(pool.map(fn, targets))
+
+
 def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forests for the three targets, exposed as a readable node table."""
     out = output_dir(spark, "forest_fit", tables_dir)
     current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
-    tables = []
-    for t in TARGETS:
+
+    def one(t: Target) -> DataFrame:
         usable = _usable(current, t)
         encoder = FormulaEncoder(t.formula).fit(usable)
         train, _ = presets.encoded_split(encoder, usable)
@@ -412,24 +419,26 @@ def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         nodes = forest_node_data(spark, path).select(F.lit(mid).alias("model_id"), "treeID", "nodeData")
         names = spark.createDataFrame([(mid, i, n) for i, n in enumerate(encoder.slot_names())],
                                       "model_id string, slot int, name string")
-        tables.append(saved_models.describe_forest(nodes, names))
-    return presets.write_table(presets.union_all(tables), f"{out}/nodes")
+        return saved_models.describe_forest(nodes, names)
+
+    return presets.write_table(presets.union_all(_per_target(one)), f"{out}/nodes")
 
 
 def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic models for the three targets: intercept and coefficient by slot."""
     out = output_dir(spark, "logreg_fit", tables_dir)
     current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
-    tables = []
-    for t in TARGETS:
+
+    def one(t: Target) -> DataFrame:
         usable = _usable(current, t)
         encoder = FormulaEncoder(t.formula).fit(usable)
         train, _ = presets.encoded_split(encoder, usable)
         model = fit("logreg", presets.training_input(train, "logreg"))
         train.unpersist()
-        tables.append(logreg_coefficients(spark, model, encoder.slot_names())
-                      .select(F.lit(model_id(t, "logreg")).alias("model_id"), "name", "coefficient"))
-    return presets.write_table(presets.union_all(tables), f"{out}/coefficients")
+        return (logreg_coefficients(spark, model, encoder.slot_names())
+                .select(F.lit(model_id(t, "logreg")).alias("model_id"), "name", "coefficient"))
+
+    return presets.write_table(presets.union_all(_per_target(one)), f"{out}/coefficients")
 
 
 def _save_and_reload(spark: SparkSession, tables_dir: str, job: str, algorithm: str) -> DataFrame:
