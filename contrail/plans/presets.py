@@ -157,17 +157,12 @@ def _train_one(run: TargetRun, algorithm: str, train_v: DataFrame, test_v: DataF
 
 def _train_each(run: TargetRun, train_v: DataFrame, test_v: DataFrame, out_dir: str,
                 algorithms: tuple[str, ...], model_params: dict[str, dict]) -> None:
-    """Both classifiers of a target read the same persisted training vectors;
-    they are independent, so their jobs are submitted from two threads."""
-    def one(algorithm: str):
-        return _train_one(run, algorithm, train_v, test_v, out_dir, model_params.get(algorithm, {}))
-
-    if len(algorithms) == 1:
-        results = [one(algorithms[0])]
-    else:
-        with ThreadPoolExecutor(max_workers=len(algorithms)) as pool:
-            results = list(pool.map(one, algorithms))
-    for algorithm, report, scored, bundle in results:
+    """Both classifiers of a target read the same persisted training vectors,
+    one after the other (targets already run side by side; measured, a
+    second level of threads did not help)."""
+    for algorithm in algorithms:
+        algorithm, report, scored, bundle = _train_one(run, algorithm, train_v, test_v, out_dir,
+                                                       model_params.get(algorithm, {}))
         run.reports[algorithm] = report
         run.scored[algorithm] = scored
         run.bundles[algorithm] = bundle
