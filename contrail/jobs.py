@@ -18,19 +18,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import deliveries, evaluate, split, validate
+from contrail.operators import deliveries, evaluate, monitoring, split, validate
+from contrail.operators.current_table import merge_current, read_current
 from contrail.plans import presets, saved_models, scoring
 from contrail.plans.formula import FormulaEncoder, level_counts, slot_table
 from contrail.plans.models import (
     ModelBundle,
+    class1_probability,
     fit,
     forest_node_data,
     load_model,
     logreg_coefficients,
-    score,
 )
 from contrail.schema import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TARGETS, Target, model_id
-from contrail.session import work_path
+from contrail.session import complete_folders, input_files, work_path
 from contrail.sources import csv_lines
 from contrail.sources.tables import (
     read_csv_lines,
@@ -49,6 +50,25 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return work_path(spark, job, tag)
 
 
+def progress_dir(spark: SparkSession, job: str, tables_dir: str, table: str) -> str:
+    """Where a job keeps what it has made of ``table`` so far.
+
+    Files may be added between runs.  When one that an earlier run saw has changed
+    or gone, the table was replaced: the job then starts anew in another folder.
+    """
+    base = output_dir(spark, job, tables_dir)
+    files = input_files(spark, stream_path(tables_dir, table))
+    runs = complete_folders(spark, f"{base}/inputs")
+    number = max(map(int, runs), default=0)
+    seen = spark.read.parquet(f"{base}/inputs/{number:012d}").collect() if runs else []
+    same = {tuple(r)[:3] for r in seen if r["path"]} <= set(files)
+    folder = seen[0]["folder"] if seen and same else f"{base}/{number + 1}"
+    rows = [(*f, folder) for f in files] or [(None, None, None, folder)]
+    spark.createDataFrame(rows, "path string, length long, changed long, folder string").coalesce(1) \
+        .write.parquet(f"{base}/inputs/{number + 1:012d}")
+    return folder
+
+
 MODEL_COLUMNS = presets.MODEL_COLUMNS
 SCHEDULE_MODEL_COLUMNS = ["AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
                           "SCHEDULED_DEPARTURE", "SCHEDULED_ARRIVAL", "DISTANCE"]
@@ -139,7 +159,8 @@ def parquet_sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     matrix = evaluate.confusion_matrix(cells)
     for _ in range(2):
         evaluate.write_matrices(matrix, f"{out}/runs")
-    return spark.read.parquet(f"{out}/runs").select(
+    # Folders of runs that the input no longer has may still be there.
+    return spark.read.parquet(f"{out}/runs").join(cells.select(*evaluate.RUN), evaluate.RUN, "left_semi").select(
         "target", "algorithm", "predicted_label", "y_is_0", "y_is_1")
 
 
@@ -148,6 +169,27 @@ def probability_threshold_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return evaluate.probability_threshold_counts(read_scored_flights(spark, tables_dir))
 
 
+def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed share of label 1 against mean probability in ten bins per run."""
+    return monitoring.calibration(read_scored_flights(spark, tables_dir))
+
+
+def ranking_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each run ranks flights, whatever the threshold."""
+    return monitoring.ranking_quality(read_scored_flights(spark, tables_dir))
+
+
+def delay_cause_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes of arrival delay by cause per carrier and month over current flights."""
+    return monitoring.delay_causes(_current(spark, tables_dir, ["AIRLINE", "YEAR", "MONTH", *monitoring.CAUSES.values()]))
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far upcoming flights have moved from those the encoders learned from."""
+    return monitoring.feature_drift(_current(spark, tables_dir, MODEL_COLUMNS),
+                                    _schedule(spark, tables_dir, SCHEDULE_MODEL_COLUMNS))
+
+
 def accuracy_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells and accuracy per run and carrier."""
     return evaluate.accuracy_by_airline(read_scored_flights(spark, tables_dir),
@@ -184,14 +226,13 @@ def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted lines into a typed table; rejected lines into a quarantine."""
     out = output_dir(spark, "csv_ingest", tables_dir)
     classified = csv_lines.classify(read_csv_lines(spark, tables_dir))
-    classified = presets.write_table(classified, f"{out}/classified")
     csv_lines.rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
     return presets.write_table(csv_lines.accepted_rows(classified), f"{out}/flights")
 
 
 def csv_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingest as a restartable stream over the export lines."""
-    out = output_dir(spark, "csv_incremental_ingest", tables_dir)
+    out = progress_dir(spark, "csv_incremental_ingest", tables_dir, "flight_csv_lines")
     streams.csv_ingest_stream(spark, stream_path(tables_dir, "flight_csv_lines"), out)
     return streams.read_ingested(spark, out)
 
@@ -201,9 +242,10 @@ def csv_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_records_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert deliveries into the current flight table (one row per flight)."""
-    out = output_dir(spark, "flight_records_current", tables_dir)
+    out = progress_dir(spark, "flight_records_current", tables_dir, "flight_records")
     records = read_flight_records(spark, tables_dir)
-    return deliveries.upsert_current(records, f"{out}/current")
+    merge_current(records, f"{out}/current", deliveries.KEY, deliveries.VERSION)
+    return read_current(spark, f"{out}/current", records.schema)
 
 
 def duplicate_flight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,6 +421,19 @@ def airport_model_comparison(spark: SparkSession, tables_dir: str, airport: str
     return presets.comparison_report(runs, out)
 
 
+def csv_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All six presets straight from landed export lines.
+
+    The lines carry no flight key, so the split is keyed by the whole line; a line
+    written twice is two rows on the same side.
+    """
+    out = output_dir(spark, "csv_model_comparison", tables_dir)
+    lines = read_csv_lines(spark, tables_dir)
+    rows = csv_lines.lenient_scan(lines, keep=["line"]).select(F.col("line").alias("FLIGHT_ID"), *MODEL_COLUMNS)
+    runs = presets.run_targets(presets.write_table(rows, f"{out}/rows"), out)
+    return presets.comparison_report(runs, out)
+
+
 def score_test_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scored held-out rows of all six presets, written as one table."""
     out = output_dir(spark, "score_test_flights", tables_dir)
@@ -433,7 +488,7 @@ def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         usable = _usable(current, t)
         encoder = FormulaEncoder(t.formula).fit(usable)
         train, _ = presets.encoded_split(encoder, usable)
-        model = fit("logreg", presets.training_input(train, "logreg"))
+        model = fit("logreg", train)
         train.unpersist()
         return (logreg_coefficients(spark, model, encoder.slot_names())
                 .select(F.lit(model_id(t, "logreg")).alias("model_id"), "name", "coefficient"))
@@ -444,18 +499,17 @@ def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _save_and_reload(spark: SparkSession, tables_dir: str, job: str, algorithm: str) -> DataFrame:
     out = output_dir(spark, job, tables_dir)
     _, train, test = _train_side(spark, tables_dir, out, DEPARTURE_DELAY)
-    model = fit(algorithm, presets.training_input(train, algorithm))
+    model = fit(algorithm, train)
     train.unpersist()
     path = f"{out}/model"
     model.write().overwrite().save(path)
     reloaded = load_model(algorithm, path)
-    before = score(model, test, ["FLIGHT_ID"]).select(
-        "FLIGHT_ID", F.col("probability_1").alias("p_before"), F.col("prediction").alias("y_before"))
-    after = score(reloaded, test, ["FLIGHT_ID"]).select("FLIGHT_ID", "probability_1", "prediction")
-    checked = after.join(before, "FLIGHT_ID").select(
-        "FLIGHT_ID", "probability_1", "prediction",
-        ((F.col("probability_1") == F.col("p_before")) & (F.col("prediction") == F.col("y_before")))
-        .alias("same"))
+    # Both models score in one pass; the second's columns take names of their own.
+    again = reloaded.setRawPredictionCol("_raw").setProbabilityCol("_probability").setPredictionCol("_prediction")
+    both = again.transform(model.transform(test))
+    p, q = class1_probability(F.col("probability")), class1_probability(F.col("_probability"))
+    checked = both.select("FLIGHT_ID", q.alias("probability_1"), F.when(q > 0.5, 1.0).otherwise(0.0).alias("prediction"),
+                          (p.eqNullSafe(q) & (F.col("prediction") == F.col("_prediction"))).alias("same"))
     checked = presets.write_table(checked, f"{out}/scores")
     mismatched = checked.where(~F.col("same")).count()
     if mismatched:
@@ -477,7 +531,7 @@ def model_bundle_save(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save encoder and logistic model as one unit; reload it to score raw upcoming flights."""
     out = output_dir(spark, "model_bundle_save", tables_dir)
     encoder, train, _ = _train_side(spark, tables_dir, out, DEPARTURE_DELAY)
-    ModelBundle("logreg", encoder, fit("logreg", presets.training_input(train, "logreg"))) \
+    ModelBundle("logreg", encoder, fit("logreg", train)) \
         .save(spark, f"{out}/bundle")
     train.unpersist()
     bundle = ModelBundle.load(spark, f"{out}/bundle")
@@ -537,14 +591,14 @@ def logreg_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_flight_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current flight table kept up to date from a stream of deliveries."""
-    out = output_dir(spark, "stream_flight_merge", tables_dir)
+    out = progress_dir(spark, "stream_flight_merge", tables_dir, "flight_records")
     streams.flight_merge_stream(spark, stream_path(tables_dir, "flight_records"), out)
     return streams.read_merged_flights(spark, out)
 
 
 def stream_score_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest prediction per upcoming flight from a stream of publications."""
-    out = output_dir(spark, "stream_score_flights", tables_dir)
+    out = progress_dir(spark, "stream_score_flights", tables_dir, "scheduled_flights")
     model = saved_models.load_slot_models(read_model_slots(spark, tables_dir),
                                           ["departure_delay_logreg"])["departure_delay_logreg"]
     streams.score_stream(spark, stream_path(tables_dir, "scheduled_flights"), model, out)
@@ -553,13 +607,13 @@ def stream_score_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running confusion cells and accuracy per run over a stream of scores."""
-    out = output_dir(spark, "stream_confusion_counts", tables_dir)
+    out = progress_dir(spark, "stream_confusion_counts", tables_dir, "scored_flights")
     streams.confusion_stream(spark, stream_path(tables_dir, "scored_flights"), out)
     return streams.read_confusion(spark, out)
 
 
 def stream_validate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of rule-breaking deliveries, checked as they stream in."""
-    out = output_dir(spark, "stream_validate_flights", tables_dir)
+    out = progress_dir(spark, "stream_validate_flights", tables_dir, "flight_records")
     streams.validate_stream(spark, stream_path(tables_dir, "flight_records"), out)
     return streams.read_stream_quarantine(spark, out)

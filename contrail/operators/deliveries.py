@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.session import path_exists
-
 KEY = "FLIGHT_ID"
 VERSION = "INGESTED_AT"
 
@@ -20,7 +18,7 @@ VERSION = "INGESTED_AT"
 def latest_per_key(df: DataFrame, key: str = KEY, order: str = VERSION) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``, columns unchanged.
 
-    Uses ``max_by`` in a hash aggregate rather than a ranking window: the
+    Uses the ``max_by`` aggregate rather than a ranking window: the
     partial aggregate keeps one row per key on the map side before the
     shuffle, so a key holding a large share of all rows never has to fit in
     one task, and exact repeats collapse before they travel.
@@ -88,12 +86,12 @@ def late_rows(records: DataFrame, max_days: int = 7) -> DataFrame:
 
 
 def normalize_code(c: Column) -> Column:
-    """Airport/carrier code compared without surrounding blanks or case."""
-    return F.upper(F.trim(c))
+    """Airport/carrier code compared without surrounding white space or case."""
+    return F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def restrict_to_airport(df: DataFrame, airport: str) -> DataFrame:
-    """Flights leaving from or arriving at ``airport`` (blanks and case ignored)."""
+    """Flights leaving from or arriving at ``airport`` (surrounding white space and case ignored)."""
     code = normalize_code(F.lit(airport))
     return df.where(
         (normalize_code(F.col("ORIGIN_AIRPORT")) == code)
@@ -180,22 +178,3 @@ PREVIEW_SQL = """
 SELECT * FROM flight_records ORDER BY FLIGHT_ID, INGESTED_AT LIMIT 50
 """
 
-
-def upsert_current(new_deliveries: DataFrame, path: str, key: str = KEY, order: str = VERSION) -> DataFrame:
-    """Upsert deliveries into the current table stored at ``path``.
-
-    A delivery replaces a flight's row only when its ``order`` value is
-    greater, so late or repeated deliveries never overwrite newer ones, and
-    re-running with the same input leaves the table unchanged.  The merge is
-    staged next to the table because Spark cannot overwrite a table it is
-    reading in the same job.
-    """
-    spark = new_deliveries.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        latest_per_key(new_deliveries, key, order).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    existing = spark.read.schema(new_deliveries.schema).parquet(path)
-    staging = f"{path}_staging"
-    latest_per_key(existing.unionByName(new_deliveries), key, order).write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

@@ -205,6 +205,13 @@ def evaluation_report(scored: DataFrame, threshold: float = 0.5,
     )
 
 
+def run_report(scored: DataFrame, target: str, algorithm: str) -> DataFrame:
+    """The :func:`evaluation_report` row of one run, also when it has no rows."""
+    counts = cell_counts(scored, []).select(F.lit(target).alias("target"), F.lit(algorithm).alias("algorithm"), "*")
+    cells = counts.select(*RUN, *cells_from_counts(positive_label()), "n_scored")
+    return cells.withColumn("accuracy_pct", accuracy_pct(*map(F.col, ("tp", "fp", "fn", "tn"))))
+
+
 def probability_threshold_counts(scored: DataFrame,
                                  thresholds: tuple[float, ...] = THRESHOLDS) -> DataFrame:
     """Cells and accuracy per run when class-1 probability is cut at each threshold.

@@ -31,10 +31,6 @@ from contrail.schema import TARGETS, Formula
 # a training sample happens to hold only one.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
 
-# Above this many levels a dense one-hot encoding stops being sensible; the
-# fit refuses rather than pulling an unbounded level table to the driver.
-MAX_LEVELS = 100_000
-
 LEVEL_SCHEMA = T.StructType([
     T.StructField("column", T.StringType(), False),
     T.StructField("level", T.StringType(), False),
@@ -67,15 +63,17 @@ def level_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def one_hot(column: str, levels: list[str]) -> Column:
     """``[column == levels[0], column == levels[1], ...]`` as doubles.
 
-    The level-to-position map is a literal, so each row does one lookup and
-    one array build, and generated code stays small for thousands of levels.
+    The level-to-position map is a literal; the position is looked up once per
+    row and bound, and the array is built around it.
     The expression is handed to the JVM as SQL text, parsed once.
     """
     if not levels:
         return F.array().cast(T.ArrayType(T.DoubleType()))
     pairs = ", ".join(f"{sql_string(v)}, {i}" for i, v in enumerate(levels))
     index = f"try_element_at(map({pairs}), {quoted_name(column)})"
-    return F.expr(f"transform(sequence(0, {len(levels) - 1}), i -> IF(i = {index}, 1.0D, 0.0D))")
+    n = len(levels)
+    hot = f"concat(array_repeat(0.0D, i), array(1.0D), array_repeat(0.0D, {n - 1} - i))"
+    return F.expr(f"coalesce(transform(array({index}), i -> {hot})[0], array_repeat(0.0D, {n}))")
 
 
 @dataclass
@@ -143,14 +141,16 @@ class FittedEncoder:
         One ``StringIndexerModel`` per string term, created from the fitted
         levels, then a one-hot encoder that drops the last level and an
         assembler in term order.  Nothing is re-learned from data: the
-        one-hot sizes come from the indexers' metadata.
+        one-hot sizes come from the indexers' metadata.  A term with a single
+        level has no slot and takes no part.
         """
-        strings = [t for t in self.formula.terms if t in self.levels]
+        strings = [t for t in self.formula.terms if len(self.levels.get(t, ())) > 1]
         indexers = [StringIndexerModel.from_labels(self.levels[t], inputCol=t, outputCol=f"{t}_index",
                                                    handleInvalid="error")
                     for t in strings]
         stages: list = list(indexers)
-        inputs = [f"{t}_onehot" if t in self.levels else t for t in self.formula.terms]
+        inputs = [f"{t}_onehot" if t in self.levels else t for t in self.formula.terms
+                  if t in strings or t not in self.levels]
         if indexers:
             schema = T.StructType([T.StructField(t, T.StringType()) for t in strings])
             empty = spark.createDataFrame([], schema)
@@ -208,9 +208,8 @@ class FittedEncoder:
 class FormulaEncoder:
     """Fits a :class:`FittedEncoder` for a formula on a DataFrame."""
 
-    def __init__(self, formula: Formula, max_levels: int = MAX_LEVELS):
+    def __init__(self, formula: Formula):
         self.formula = formula
-        self.max_levels = max_levels
 
     def string_terms(self, df: DataFrame) -> list[str]:
         """Terms of string type in ``df``: these are one-hot encoded."""
@@ -221,13 +220,9 @@ class FormulaEncoder:
         return level_counts(df, self.string_terms(df))
 
     def fit(self, df: DataFrame) -> FittedEncoder:
-        """Count levels in one distributed pass; at most ``max_levels + 1``
-        rows come back to the driver, so an exploding vocabulary fails fast
-        instead of flooding it."""
-        table = self.level_table(df).select("column", "level", "level_index")
-        rows = table.limit(self.max_levels + 1).collect()
-        if len(rows) > self.max_levels:
-            raise ValueError(f"more than {self.max_levels} levels for {self.formula}")
+        """Count levels in one distributed pass.  The levels, which are part of
+        the encoder, come back to the driver; the rows do not."""
+        rows = self.level_table(df).select("column", "level", "level_index").collect()
         levels: dict[str, list[str]] = {t: [] for t in self.string_terms(df)}
         for r in sorted(rows, key=lambda r: (r["column"], r["level_index"])):
             levels[r["column"]].append(r["level"])

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.deliveries import current_flights, restrict_to_airport
-from contrail.operators.evaluate import confusion_matrix, evaluation_report
+from contrail.operators.evaluate import confusion_matrix, run_report
 from contrail.operators.split import DEFAULT_CUT, DEFAULT_SEED, train_test, usable_rows
 from contrail.plans.formula import FittedEncoder, FormulaEncoder
 from contrail.plans.models import ModelBundle, fit, score
-from contrail.schema import ALGORITHMS, TARGETS, Target, model_id
+from contrail.schema import ALGORITHMS, SCORED_SCHEMA, TARGETS, Target, model_id
 
 # Every column any of the three formulas reads.
 MODEL_COLUMNS = [
@@ -46,23 +46,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def prepare_current(records: DataFrame, path: str, columns: list[str] | None = None,
-                    num_partitions: int | None = None) -> DataFrame:
+def prepare_current(records: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:
     """The current delivery of every flight, narrowed to ``columns``, written to ``path``.
 
     Rows are hash-partitioned and sorted by FLIGHT_ID before writing, so the
     files - and a seeded forest trained from them - do not depend on the
     order in which deliveries arrived.
     """
-    spark = records.sparkSession
     columns = MODEL_COLUMNS if columns is None else columns
-    n = num_partitions or partitions(spark)
     current = current_flights(records.select("FLIGHT_ID", "INGESTED_AT", *columns)).drop("INGESTED_AT")
-    return write_table(current.repartition(n, "FLIGHT_ID").sortWithinPartitions("FLIGHT_ID"), path)
+    return write_table(current.repartition("FLIGHT_ID").sortWithinPartitions("FLIGHT_ID"), path)
 
 
 @dataclass
@@ -98,57 +91,42 @@ def run_target(current: DataFrame, target: Target, out_dir: str,
     return run
 
 
-# Rows per partition the logistic solver gets: each of its up to 100 passes
-# is one job, so small inputs run fastest in few tasks with a one-level
-# aggregation, while large inputs still spread over every core.
-LOGREG_ROWS_PER_PARTITION = 1_000_000
-
-
 def encoded_split(encoder: FittedEncoder, usable: DataFrame, seed: int = DEFAULT_SEED,
                   cut: int = DEFAULT_CUT) -> tuple[DataFrame, DataFrame]:
     """Sparse training and test vectors of the usable rows.
 
-    The training side is hash-partitioned by FLIGHT_ID across the cluster's
-    cores and sorted within partitions, so a seeded forest sees the same rows
-    in the same order on every run, and it is persisted (and materialized
-    here) because both classifiers, and the logistic solver's many passes,
-    read it.
+    The training side is hash-partitioned by FLIGHT_ID, in as many partitions as
+    its size asks for, and sorted within them, so a seeded forest sees the same
+    rows in the same order on every run.  It is persisted because both
+    classifiers, and the logistic solver's many passes, read it.
     """
-    spark = usable.sparkSession
     train, test = train_test(usable, "FLIGHT_ID", seed, cut)
-    n = max(spark.sparkContext.defaultParallelism, 1)
     train_v = (encoder.to_vectors(train, keep=["FLIGHT_ID"])
-               .repartition(n, "FLIGHT_ID").sortWithinPartitions("FLIGHT_ID")
+               .repartition("FLIGHT_ID").sortWithinPartitions("FLIGHT_ID")
                .persist(StorageLevel.MEMORY_AND_DISK))
-    train_v.count()
     return train_v, encoder.to_vectors(test, keep=["FLIGHT_ID"])
 
 
-def training_input(train_v: DataFrame, algorithm: str) -> DataFrame:
-    """The persisted training vectors as each learner reads them best: all
-    partitions for forests, about one partition per million rows (merged
-    without a shuffle) for the logistic solver."""
-    if algorithm != "logreg":
-        return train_v
-    rows = train_v.count()
-    n = train_v.rdd.getNumPartitions()
-    return train_v.coalesce(max(1, min(n, -(-rows // LOGREG_ROWS_PER_PARTITION))))
-
-
 def _train_one(run: TargetRun, algorithm: str, train_v: DataFrame, test_v: DataFrame, out_dir: str,
-               params: dict) -> tuple[str, DataFrame, DataFrame, ModelBundle]:
-    """Train, save, score and evaluate one classifier of a target."""
+               params: dict) -> tuple[str, DataFrame, DataFrame, ModelBundle | None]:
+    """Train, save, score and evaluate one classifier of a target.
+
+    Without training rows there is no model and nothing is scored; the report
+    then has zero cells and no accuracy.
+    """
     spark = train_v.sparkSession
     target, encoder = run.target, run.encoder
     mid = model_id(target, algorithm)
-    model = fit(algorithm, training_input(train_v, algorithm), **params)
-    bundle = ModelBundle(algorithm, encoder, model)
-    bundle.save(spark, f"{out_dir}/models/{mid}")
-    scored = score(model, test_v, ["FLIGHT_ID", "label"]).select(
-        "FLIGHT_ID", F.lit(target.column).alias("target"), F.lit(algorithm).alias("algorithm"),
-        "label", "raw_prediction", "probability", "prediction")
+    bundle = None
+    scored = spark.createDataFrame([], SCORED_SCHEMA).select(*SCORED_COLUMNS)
+    if not train_v.isEmpty():
+        bundle = ModelBundle(algorithm, encoder, fit(algorithm, train_v, **params))
+        bundle.save(spark, f"{out_dir}/models/{mid}")
+        scored = score(bundle.model, test_v, ["FLIGHT_ID", "label"]).select(
+            "FLIGHT_ID", F.lit(target.column).alias("target"), F.lit(algorithm).alias("algorithm"),
+            "label", "raw_prediction", "probability", "prediction")
     scored = write_table(scored, f"{out_dir}/scored/{mid}")
-    report = write_table(evaluation_report(scored).select(*REPORT_COLUMNS).coalesce(1),
+    report = write_table(run_report(scored, target.column, algorithm).select(*REPORT_COLUMNS).coalesce(1),
                          f"{out_dir}/reports/{mid}")
     confusion_matrix(report).select("predicted_label", "y_is_0", "y_is_1") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/matrices/{mid}")
@@ -181,6 +159,13 @@ def run_presets(records: DataFrame, out_dir: str, targets: tuple[Target, ...] =
     current = prepare_current(records, f"{out_dir}/current")
     if airport is not None:
         current = restrict_to_airport(current, airport)
+    return run_targets(current, out_dir, targets, algorithms, parallelism, **kwargs)
+
+
+def run_targets(current: DataFrame, out_dir: str, targets: tuple[Target, ...] = TARGETS,
+                algorithms: tuple[str, ...] = ALGORITHMS, parallelism: int | None = None,
+                **kwargs) -> dict[str, TargetRun]:
+    """Run the presets on rows that are ready as they are; ``FLIGHT_ID`` keys the split."""
     workers = parallelism or len(targets)
     if workers <= 1:
         return {t.column: run_target(current, t, out_dir, algorithms, **kwargs) for t in targets}

@@ -74,6 +74,27 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the tables under ``path`` whose writing has finished."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [f.getPath().getParent().getName() for f in found or []]
+
+
+def input_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, length and time of change of the data files of a table or glob."""
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.globStatus(top) or []:
+        for f in fs.listStatus(status.getPath()) if status.isDirectory() else [status]:
+            if f.isFile() and not f.getPath().getName().startswith(("_", ".")):
+                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any store works."""
     jvm = spark.sparkContext._jvm

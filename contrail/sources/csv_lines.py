@@ -69,9 +69,9 @@ def typed_columns(schema: T.StructType = FLIGHT_SCHEMA) -> list[Column]:
     return cols
 
 
-def lenient_scan(lines: DataFrame, schema: T.StructType = FLIGHT_SCHEMA) -> DataFrame:
-    """One typed row per data line: ``source_file``, ``line_number``, then the schema."""
-    return parsed_lines(lines).select(*KEY, *typed_columns(schema))
+def lenient_scan(lines: DataFrame, schema: T.StructType = FLIGHT_SCHEMA, keep: list[str] | None = None) -> DataFrame:
+    """One typed row per data line: ``keep`` (``source_file``, ``line_number``), then the schema."""
+    return parsed_lines(lines).select(*(KEY if keep is None else keep), *typed_columns(schema))
 
 
 def first_bad_integer(schema: T.StructType = FLIGHT_SCHEMA) -> Column:

@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.operators.deliveries import latest_per_key
+from contrail.operators.current_table import merge_current, read_current
 from contrail.operators.evaluate import RUN, accuracy_pct, cell_counts, cells_from_counts, positive_label
 from contrail.operators.validate import broken_rules
 from contrail.plans.saved_models import SlotModel
 from contrail.schema import CSV_LINE_SCHEMA, FLIGHT_SCHEMA, RECORD_SCHEMA, SCHEDULE_SCHEMA, SCORED_SCHEMA
 from contrail.session import path_exists
-
 from contrail.sources.csv_lines import accepted_rows, classify, rejected_lines
 from contrail.streaming.runner import (
     file_stream,
     for_each_batch,
-    latest_struct,
     read_batches,
     run,
     write_batch,
@@ -72,25 +70,15 @@ def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- keyed upserts ----------------------------------------------------------
 
 def upsert_stream(rows: DataFrame, key: str, order: str, out_dir: str) -> None:
-    """Keep the greatest-``order`` row per ``key`` in the state store and
-    append every changed key's current row, per batch, to a change log.
+    """Merge every micro-batch into the current table at ``<out_dir>/current``.
 
-    An older or repeated delivery never replaces the state, and no lateness
-    bound ever drops a row (the state holds one row per key).
+    No state is kept beside the table: an older, repeated or replayed row changes
+    nothing there, however late it comes.
     """
-    state = latest_struct(rows, key, order)
-    columns = [c for c in rows.columns if c != key]
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(key, *[F.col(f"_row.{c}").alias(c) for c in columns]),
-                    f"{out_dir}/changes", batch_id)
-
-    run(state.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoint")
-
+        merge_current(batch, f"{out_dir}/current", key, order)
 
-def read_upserted(spark: SparkSession, out_dir: str, schema: T.StructType, key: str, order: str) -> DataFrame:
-    """The current table: the newest logged row per key (compacts the change log)."""
-    return latest_per_key(read_batches(spark, f"{out_dir}/changes", schema), key, order)
+    run(rows.writeStream.foreachBatch(for_each_batch(sink)), f"{out_dir}/checkpoint")
 
 
 def flight_merge_stream(spark: SparkSession, source: str, out_dir: str,
@@ -100,8 +88,7 @@ def flight_merge_stream(spark: SparkSession, source: str, out_dir: str,
 
 
 def read_merged_flights(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upserted(spark, out_dir, RECORD_SCHEMA, "FLIGHT_ID", "INGESTED_AT") \
-        .select(*RECORD_SCHEMA.fieldNames())
+    return read_current(spark, f"{out_dir}/current", RECORD_SCHEMA)
 
 
 def score_stream(spark: SparkSession, source: str, model: SlotModel, out_dir: str,
@@ -118,8 +105,7 @@ def score_stream(spark: SparkSession, source: str, model: SlotModel, out_dir: st
 
 
 def read_stream_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upserted(spark, out_dir, PREDICTION_SCHEMA, "FLIGHT_ID", "PUBLISHED_AT") \
-        .select(*PREDICTION_SCHEMA.fieldNames())
+    return read_current(spark, f"{out_dir}/current", PREDICTION_SCHEMA)
 
 
 # -- running confusion counts -------------------------------------------------
@@ -154,15 +140,13 @@ def validate_stream(spark: SparkSession, source: str, out_dir: str,
                     max_files_per_trigger: int | None = None) -> None:
     """Check deliveries as they arrive.
 
-    Violations go through a streaming de-duplication on (flight, version,
-    rule) - its state is the quarantine's key set - into the quarantine;
+    Violations go into the quarantine, which is read without repeats;
     deliveries that break no rule are passed on unchanged to ``clean``.
     """
     records = file_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
     flagged = records.select(*RECORD_SCHEMA.fieldNames(), broken_rules().alias("_rules"))
-    violations = (flagged.where(F.size("_rules") > 0)
-                  .select("FLIGHT_ID", "INGESTED_AT", F.explode("_rules").alias("rule"))
-                  .dropDuplicates(["FLIGHT_ID", "INGESTED_AT", "rule"]))
+    violations = flagged.where(F.size("_rules") > 0).select(
+        "FLIGHT_ID", "INGESTED_AT", F.explode("_rules").alias("rule"))
 
     def quarantine_sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/quarantine", batch_id)
@@ -177,11 +161,8 @@ def validate_stream(spark: SparkSession, source: str, out_dir: str,
 
 
 def read_stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/quarantine", VIOLATION_SCHEMA)
+    return read_batches(spark, f"{out_dir}/quarantine", VIOLATION_SCHEMA).distinct()
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/clean", RECORD_SCHEMA)
-
-
-

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -66,9 +65,3 @@ def for_each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
         finally:
             df.unpersist()
     return handler
-
-
-def latest_struct(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Streaming upsert state: the row with the greatest ``order`` per ``key``."""
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))

@@ -34,16 +34,6 @@ def test_latest_delivery_wins_whatever_the_order(spark):
         assert got == {1: 30, 2: None}
 
 
-def test_upsert_is_idempotent(spark, scratch):
-    df = spark.createDataFrame([record(1, T0, DEPARTURE_DELAY=5), record(2, T0)], RECORD_SCHEMA)
-    late = spark.createDataFrame([record(1, T0 - dt.timedelta(days=1), DEPARTURE_DELAY=99)], RECORD_SCHEMA)
-    path = f"{scratch}/current"
-    deliveries.upsert_current(df, path)
-    deliveries.upsert_current(late, path)
-    out = deliveries.upsert_current(df, path)
-    assert sorted((r.FLIGHT_ID, r.DEPARTURE_DELAY) for r in out.collect()) == [(1, 5), (2, None)]
-
-
 def test_late_rows_boundary(spark):
     day = dt.datetime(2025, 3, 1)
     rows = [record(1, day + dt.timedelta(days=7)), record(2, day + dt.timedelta(days=7, microseconds=1)),
