@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.session import checkpoint_root
+from contrail.session import checkpoint_root, work_path
 
 #: Words are runs of characters other than space, tab, line feed, vertical tab,
 #: form feed and carriage return.
@@ -38,3 +39,13 @@ def settled(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`settled` for larger tables: compressed, read column by column.
+
+    The files stay in the shared checkpoint folder until that is cleaned.
+    """
+    path = work_path(df.sparkSession, "llm", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.common import settled
+from contrail.llm.common import settled, stored
 from contrail.llm.graph import components
 from contrail.llm.nearby import bucket_links
 
@@ -126,7 +126,8 @@ def _near_contents(documents: DataFrame, members: DataFrame) -> DataFrame:
                     [pa.array([found[int(starts[i])] for i in rows], pa.int64()),
                      pa.array([shingles[i].view(np.int64) for i in rows], pa.list_(pa.int64()))], ["content", "shingles"])
 
-    shingles = texts.select("text", "at").mapInArrow(read, "content long, shingles array<long>").dropDuplicates(["content"])
+    # A paragraph has one sample, so its content comes once.
+    shingles = stored(texts.select("text", "at").mapInArrow(read, "content long, shingles array<long>"))
     rows = several.join(shingles, "content").select(F.col("key").alias("bucket"), F.col("content").alias("node"), "shingles")
     return bucket_links(rows, "shingles", similar)
 
@@ -144,7 +145,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     out, as they cannot be told apart.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    rows = _keyed(texts).select("doc_id", "start", "content", F.explode("keys").alias("key"))
+    # Stored, so that texts are split once for counting and for picking.
+    rows = stored(_keyed(texts)).select("doc_id", "start", "content", F.explode("keys").alias("key"))
     shared = (rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
                                       (F.min("content") < F.max("content")).alias("several"))
               .where("a < b").select("key", "several"))
