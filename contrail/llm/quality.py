@@ -98,11 +98,13 @@ def base_failed() -> Column:
 def sketches(texts: DataFrame) -> DataFrame:
     """``(lang, source, measure, bucket, n)``: one mergeable sketch per language,
     source and measure of texts that pass the base rules."""
-    rates = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in _rates().items())))
+    # A filter on the measures would be moved below them and compute them again.
+    passed = lambda v: F.when(~base_failed(), v)
+    rates = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), passed(v).alias("value")) for m, v in _rates().items())))
     bucket = F.round(F.log(F.col("at.value") + ZERO) / F.log1p(F.lit(STEP))).cast("int")
-    return (texts.where(~base_failed()).select("lang", "source", rates.alias("at"))
+    return (texts.select("lang", "source", rates.alias("at"))
             .groupBy("lang", "source", F.col("at.measure").alias("measure"), bucket.alias("bucket"))
-            .agg(F.count("*").alias("n")))
+            .agg(F.count("*").alias("n")).where("bucket is not null"))
 
 
 def fences(counts: DataFrame) -> DataFrame:
@@ -147,7 +149,7 @@ def judged(texts: DataFrame, bounds: DataFrame) -> DataFrame:
     inside = reduce(Column.__and__, (v.between(F.col("_fence")[m]["low"], F.col("_fence")[m]["high"])
                                      for m, v in _rates().items()))
     return (joined.withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
+            .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.coalesce(inside, F.lit(False))))
             .drop("_lang", "_source", "_fence"))
 
 
