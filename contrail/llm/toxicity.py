@@ -107,9 +107,16 @@ def trained(documents: DataFrame, labels: DataFrame, categories: Sequence[str])
     rows = settled(texts.mapInArrow(split, schema))
     names = _telling_terms(rows, categories)
     vocabulary = {t: i for i, t in enumerate(names)}
-    chosen = F.array_intersect("terms", F.array(*map(F.lit, names)).cast("array<string>"))
-    table = rows.select("_doc", chosen.alias("terms"), *categories).orderBy("_doc").toPandas()
-    numbers = [[vocabulary[t] for t in found] for found in table["terms"]]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[vocabulary[t] for t in row.as_py() if t in vocabulary] for row in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32())), *batch.columns[2:]],
+                                             ["_doc", "terms", *categories])
+
+    # Numbers, not words, go to the driver.
+    table = rows.mapInArrow(number, schema.replace("array<string>", "array<int>")).toPandas().sort_values("_doc")
+    numbers = list(table["terms"])
 
     fold, models, earlier = np.arange(len(table)) % FOLDS, [], np.zeros((len(table), 0))
     for c in categories:
