@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,8 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An e-mail address is a name of these characters, ``@`` and a domain.
+NAME_CHARS = frozenset(string.ascii_letters + string.digits + "._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: Starts only where a number does, so that a long number is read once.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Kinds in the order in which spans are listed: exact ones, then the field's.
@@ -35,6 +39,8 @@ Span = tuple[str, int, int]
 TOKEN = re.compile(r"\w+|[^\w\s]")
 #: Most tokens of a learned span.
 LONGEST = 8
+#: Tokens whose spans are scored at once.
+STRETCH = 1_000
 LABELS = ("other", *LEARNED)
 
 
@@ -48,15 +54,34 @@ def _is_card(text: str) -> bool:
     return 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(doubled)) % 10 == 0
 
 
+def _is_ip(text: str) -> bool:
+    # Leading zeros do not count; a part of any length is compared by its first digits.
+    return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in text.split("."))
+
+
+def _emails(text: str) -> Iterator[Span]:
+    """Leftmost e-mail addresses: from each ``@`` back to where its name starts and on
+    over its domain, so that long runs without one are read once."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in NAME_CHARS:
+            start -= 1
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            end = domain.end()
+            yield "email", start, end
+        at = text.find("@", at + 1)
+
+
 def exact_spans(text: str) -> list[Span]:
     """Spans with an exact form, by kind and then by start; kinds may overlap."""
     rules: tuple[tuple[str, str, re.Pattern, Callable[[str], bool]], ...] = (
-        ("email", "@", EMAIL, bool),
-        ("ip", ".", IP, lambda m: all(int(part) <= 255 for part in m.split("."))),
+        ("ip", ".", IP, _is_ip),
         ("card", "", CARD, _is_card),
         ("phone", "+", PHONE, lambda m: 9 <= len(_digits(m)) <= 15))
-    return [(kind, m.start(), m.end()) for kind, sign, pattern, valid in rules if sign in text
-            for m in pattern.finditer(text) if valid(m.group())]
+    return [*_emails(text), *((kind, m.start(), m.end()) for kind, sign, pattern, valid in rules if sign in text
+                              for m in pattern.finditer(text) if valid(m.group()))]
 
 
 def _shape(text: str) -> str:
@@ -90,19 +115,22 @@ class Field:
         return self.weights[np.array(known)].sum(axis=1)
 
 
-def _lattice(n: int) -> list[tuple[int, int]]:
-    return [(i, j) for j in range(1, n + 1) for i in range(max(0, j - LONGEST), j)]
+def _lattice(n: int, first: int = 1) -> list[tuple[int, int]]:
+    """All spans that end after ``first`` to ``n`` tokens."""
+    return [(i, j) for j in range(first, n + 1) for i in range(max(0, j - LONGEST), j)]
 
 
 def best_spans(field: Field, text: str, tokens: list[tuple[int, int]]) -> list[Span]:
     """The labelled spans of the best segmentation of ``tokens``."""
-    edges = _lattice(len(tokens))
-    scores = field.scores([_features(text, tokens, i, j) for i, j in edges])
     best, back = [0.0] + [-np.inf] * len(tokens), [(0, 0)] * (len(tokens) + 1)
-    for (i, j), own in zip(edges, scores, strict=True):
-        label = int(np.argmax(own)) if j == i + 1 else 1 + int(np.argmax(own[1:]))
-        if best[i] + own[label] > best[j]:
-            best[j], back[j] = best[i] + own[label], (i, label)
+    for first in range(1, len(tokens) + 1, STRETCH):
+        edges = _lattice(min(first + STRETCH - 1, len(tokens)), first)
+        scores = field.scores([_features(text, tokens, i, j) for i, j in edges])
+        labels = np.where([j == i + 1 for i, j in edges], scores.argmax(axis=1), 1 + scores[:, 1:].argmax(axis=1))
+        chosen = np.take_along_axis(scores, labels[:, None], axis=1)[:, 0]
+        for (i, j), label, score in zip(edges, labels.tolist(), chosen.tolist(), strict=True):
+            if best[i] + score > best[j]:
+                best[j], back[j] = best[i] + score, (i, label)
     found, j = [], len(tokens)
     while j:
         i, label = back[j]

@@ -153,6 +153,19 @@ def test_personal_data_spans_and_masks(spark, odd):
     assert clean.columns == odd.columns and clean.where("text is null").count() == 1
 
 
+def test_addresses_equal_a_plain_pattern_search():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    pick = random.Random(1)
+    for _ in range(20_000):
+        text = "".join(pick.choices("a@._1-2 ", k=pick.randint(0, 24)))
+        assert [s[1:] for s in pii.exact_spans(text) if s[0] == "email"] == [m.span() for m in email.finditer(text)]
+
+
+def test_very_long_words_and_numbers_are_read_once():
+    digits = "1" * 300_000
+    assert pii.exact_spans(f"{'a' * 300_000} @ {digits}.1.1.1 0{'0' * 5000}1.2.3.4") == [("ip", 300_010 + len(digits), 305_018 + len(digits))]
+
+
 def test_packing_is_a_round_trip(spark, odd, tmp_path):
     limits = packing.Limits(tokens=256, segments=3, loss_tokens=200)
     encoding = packing.encoder(packing.vocabulary())
