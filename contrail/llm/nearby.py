@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 BLOCK = 8_192
 
 
-def bucket_links(rows: DataFrame, payload: str,
+def bucket_links(rows: DataFrame, payloads: DataFrame | None,
                  similar: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Links ``(a, b)`` that connect every two similar nodes of a bucket.
 
-    ``rows`` has ``bucket``, ``node`` (long) and the column named ``payload`` (a
-    number or an array of numbers, equally long in a bucket).  ``similar(x, y)``
-    says for two aligned stacks of payloads which pairs are similar.  Every pair
-    of a bucket is compared, but a pair that is already connected gives no link,
-    so a bucket of n nodes gives fewer than n links per block.  A bucket larger
-    than ``BLOCK`` is dealt into blocks, and each pair of blocks is a group of
-    its own, so that no task holds a whole large bucket.
+    ``rows`` has ``bucket`` and ``node`` (long).  ``payloads`` has one row of ``node``
+    and ``payload`` (an array of numbers, equally long in a bucket) for each node;
+    without it the node itself is compared.  ``similar(x, y)`` says for two aligned
+    stacks of payloads which pairs are similar.  Every pair of a bucket is compared,
+    but a pair that is already connected gives no link, so a bucket of n nodes gives
+    fewer than n links per block.  A bucket larger than ``BLOCK`` is dealt into
+    blocks, and each pair of blocks is a group of its own, so that no task holds a
+    whole large bucket.
     """
     sizes = rows.groupBy("bucket").count().where("count > 1")
     blocks = F.ceil(F.col("count") / (BLOCK // 2)).cast("int")
@@ -32,8 +33,10 @@ def bucket_links(rows: DataFrame, payload: str,
              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("n")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
              .where("n = 1 or own <> other")
-             .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
-                     "node", payload))
+             .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "node"))
+    # Payloads join after the dealing, so that they move to their buckets only once.
+    dealt = dealt.withColumn("payload", F.col("node")) if payloads is None else dealt.join(payloads, "node").select(
+        "bucket", "node", "payload")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []

@@ -111,7 +111,7 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 def _near_contents(documents: DataFrame, members: DataFrame) -> DataFrame:
     """Links between different paragraphs that share a key and are similar."""
-    several = members.where("several").select("key", "content").distinct()
+    several = members.where("several").select(F.col("key").alias("bucket"), F.col("content").alias("node")).distinct()
     samples = settled(members.where("several").groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("at"))
                       .groupBy(F.col("at.doc_id").alias("_doc")).agg(F.collect_list(F.struct("at.start", "content")).alias("at")))
     texts = documents.join(F.broadcast(samples) if samples.count() <= FEW else samples, F.col("doc_id") == F.col("_doc"))
@@ -124,12 +124,11 @@ def _near_contents(documents: DataFrame, members: DataFrame) -> DataFrame:
                 rows = [i for i, s in enumerate(starts.tolist()) if s in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([found[int(starts[i])] for i in rows], pa.int64()),
-                     pa.array([shingles[i].view(np.int64) for i in rows], pa.list_(pa.int64()))], ["content", "shingles"])
+                     pa.array([shingles[i].view(np.int64) for i in rows], pa.list_(pa.int64()))], ["node", "payload"])
 
     # A paragraph has one sample, so its content comes once.
-    shingles = stored(texts.select("text", "at").mapInArrow(read, "content long, shingles array<long>"))
-    rows = several.join(shingles, "content").select(F.col("key").alias("bucket"), F.col("content").alias("node"), "shingles")
-    return bucket_links(rows, "shingles", similar)
+    shingles = stored(texts.select("text", "at").mapInArrow(read, "node long, payload array<long>"))
+    return bucket_links(several, shingles, similar)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -150,7 +149,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     shared = (rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
                                       (F.min("content") < F.max("content")).alias("several"))
               .where("a < b").select("key", "several"))
-    members = settled(rows.join(shared, "key"))
+    members = stored(rows.join(shared, "key"))
 
     same = components(_near_contents(texts, members)).withColumnRenamed("node", "content")
     placed = (members.select("doc_id", "start", "content").distinct().join(same, "content", "left")

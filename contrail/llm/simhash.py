@@ -77,9 +77,9 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     counts = F.shiftleft(low.bitwiseAND(high), 1).bitwiseOR(low.bitwiseXOR(high))
     cells = F.array(*(F.xxhash64(F.lit(i), F.col("counts").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)))
     rows = (prints.select("fingerprint").distinct().select(one.alias("node"), counts.alias("counts"))
-            .select(F.explode(cells).alias("bucket"), "node", F.col("node").alias("bits")))
+            .select(F.explode(cells).alias("bucket"), "node"))
     # Unsigned, as the count of a negative number is that of its absolute value.
-    return bucket_links(rows, "bits", lambda x, y: np.bitwise_count((x ^ y).view(np.uint64)) <= distance)
+    return bucket_links(rows, None, lambda x, y: np.bitwise_count((x ^ y).view(np.uint64)) <= distance)
 
 
 def near_groups(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
