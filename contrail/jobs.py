@@ -18,9 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import deliveries, evaluate, monitoring, split, validate
+from contrail.operators import deliveries, evaluate, history, monitoring, split, validate
 from contrail.operators.current_table import merge_current, read_current
-from contrail.plans import presets, saved_models, scoring
+from contrail.plans import presets, saved_models, scoring, selection
 from contrail.plans.formula import FormulaEncoder, level_counts, slot_table
 from contrail.plans.models import (
     ModelBundle,
@@ -367,6 +367,32 @@ def unseen_levels_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.unseen_levels(schedule, read_flight_records(spark, tables_dir))
 
 
+def strict_encode_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upcoming flights encoded day by day; one null or unknown value refuses its whole day.
+
+    Writes ``vectors`` (``target, FLIGHT_ID, features``) of the accepted days.
+    """
+    out = output_dir(spark, "strict_encode_by_day", tables_dir)
+    current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
+    schedule = presets.write_table(_schedule(spark, tables_dir, [*scoring.DAY, *SCHEDULE_MODEL_COLUMNS]), f"{out}/schedule")
+
+    def one(t: Target) -> tuple[DataFrame, DataFrame]:
+        encoder = FormulaEncoder(t.formula).fit(_usable(current, t))
+        days = presets.write_table(scoring.days_to_encode(encoder, schedule), f"{out}/days/{t.column}")
+        named = lambda df: df.select(F.lit(t.column).alias("target"), "*")
+        return named(days), named(scoring.encode_accepted(encoder, schedule, days))
+
+    days, vectors = zip(*_per_target(one))
+    presets.union_all(list(vectors)).write.mode("overwrite").partitionBy("target").parquet(f"{out}/vectors")
+    return presets.union_all(list(days))
+
+
+def carrier_destination_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every upcoming flight with its carrier's record to its destination when it was published."""
+    return history.carrier_destination_history(_schedule(spark, tables_dir, history.ROUTE),
+                                               read_flight_records(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Training presets
 
@@ -434,6 +460,23 @@ def csv_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presets.comparison_report(runs, out)
 
 
+def time_split_backtest(spark: SparkSession, tables_dir: str, cutoff_year: int = 2025) -> DataFrame:
+    """The six presets trained on flights before ``cutoff_year`` and tested on each later month."""
+    out = output_dir(spark, "time_split_backtest", tables_dir)
+    current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current",
+                                      [*selection.MONTH, *MODEL_COLUMNS])
+    return presets.union_all(_per_target(lambda t: selection.backtest(current, t, out, cutoff_year)))
+
+
+def forest_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest settings compared by cross-validation per target; the better forest is trained and saved."""
+    out = output_dir(spark, "forest_tuning", tables_dir)
+    current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
+    rows = [row for found in _per_target(lambda t: selection.tune_forest(current, t, out)) for row in found]
+    return spark.createDataFrame(rows, "target string, num_trees int, max_depth int, max_bins int, n_train long, "
+                                       "mean_auc double, chosen boolean")
+
+
 def score_test_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scored held-out rows of all six presets, written as one table."""
     out = output_dir(spark, "score_test_flights", tables_dir)

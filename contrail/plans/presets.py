@@ -93,18 +93,22 @@ def run_target(current: DataFrame, target: Target, out_dir: str,
 
 def encoded_split(encoder: FittedEncoder, usable: DataFrame, seed: int = DEFAULT_SEED,
                   cut: int = DEFAULT_CUT) -> tuple[DataFrame, DataFrame]:
-    """Sparse training and test vectors of the usable rows.
+    """Sparse training and test vectors of the usable rows, split by key."""
+    train, test = train_test(usable, "FLIGHT_ID", seed, cut)
+    return training_vectors(encoder, train), encoder.to_vectors(test, keep=["FLIGHT_ID"])
+
 
-    The training side is hash-partitioned by FLIGHT_ID, in as many partitions as
-    its size asks for, and sorted within them, so a seeded forest sees the same
-    rows in the same order on every run.  It is persisted because both
-    classifiers, and the logistic solver's many passes, read it.
+def training_vectors(encoder: FittedEncoder, train: DataFrame) -> DataFrame:
+    """Sparse vectors of training rows, persisted.
+
+    They are hash-partitioned by FLIGHT_ID, in as many partitions as their size
+    asks for, and sorted within them, so a seeded forest sees the same rows in the
+    same order on every run.  They are persisted because both classifiers, and the
+    logistic solver's many passes, read them.
     """
-    train, test = train_test(usable, "FLIGHT_ID", seed, cut)
-    train_v = (encoder.to_vectors(train, keep=["FLIGHT_ID"])
-               .repartition("FLIGHT_ID").sortWithinPartitions("FLIGHT_ID")
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    return train_v, encoder.to_vectors(test, keep=["FLIGHT_ID"])
+    return (encoder.to_vectors(train, keep=["FLIGHT_ID"])
+            .repartition("FLIGHT_ID").sortWithinPartitions("FLIGHT_ID")
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def _train_one(run: TargetRun, algorithm: str, train_v: DataFrame, test_v: DataFrame, out_dir: str,
