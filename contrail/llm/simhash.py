@@ -8,7 +8,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.common import settled
@@ -45,15 +45,22 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row; a null text counts as empty."""
+    """``(doc_id, digest, fingerprint)`` of every row; a null text counts as empty.
+
+    ``digest`` tells texts with the same or no ``doc_id`` apart.
+    """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t.as_py(), shingle) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            prints = [fingerprint(t.as_py(), shingle) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints, pa.int64())], ["doc_id", "digest", "fingerprint"])
+
+    return (documents.select(F.col("doc_id").cast("long"), _digest(), F.col("text").cast("string"))
+            .mapInArrow(compute, "doc_id long, digest string, fingerprint long"))
 
-    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(compute, "doc_id long, fingerprint long"))
+
+def _digest() -> Column:
+    return F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("digest")
 
 
 def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
@@ -82,6 +89,14 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     return bucket_links(rows, None, lambda x, y: np.bitwise_count((x ^ y).view(np.uint64)) <= distance)
 
 
+def _rooted(prints: DataFrame, distance: int, first: Column) -> DataFrame:
+    """``(fingerprint, first, root)``: each fingerprint's least ``first`` and its group."""
+    groups = components(near_links(prints, distance)).select(
+        F.col("node").alias("fingerprint"), F.col("component").alias("root"))
+    own = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    return own.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_groups(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``documents``.
 
@@ -91,11 +106,8 @@ def near_groups(documents: DataFrame, shingle: int = 3, distance: int = 3) -> Da
     share the zero fingerprint.  Rows without a ``doc_id`` keep a null id and
     never give their group its name.
     """
-    prints = settled(fingerprints(documents, shingle))
-    groups = components(near_links(prints, distance)).select(
-        F.col("node").alias("fingerprint"), F.col("component").alias("root"))
-    own = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    rooted = own.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    prints = settled(fingerprints(documents, shingle).drop("digest"))
+    rooted = _rooted(prints, distance, F.col("doc_id"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     names = rooted.join(named, "root").select("fingerprint", "component_id")
     return prints.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -104,11 +116,14 @@ def near_groups(documents: DataFrame, shingle: int = 3, distance: int = 3) -> Da
 def first_of_groups(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: its smallest ``doc_id``.
 
-    Rows that repeat that id are copies and count once.  A group none of whose
-    rows has an id keeps one row.
+    Rows without an id come after all others, and texts with the same or no id
+    are ordered by their digests.  Different texts under one id are different
+    documents; rows with the same id and text are copies and count once.
     """
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
-    firsts = (near_groups(documents, shingle, distance).where("doc_id <=> component_id")
-              .select(key.alias("_document")).distinct())
-    return (documents.withColumn("_document", key).join(firsts, "_document", "left_semi")
+    prints = settled(fingerprints(documents, shingle))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    firsts = _rooted(prints, distance, order).groupBy("root").agg(F.min("first").alias("first"))
+    key = lambda doc_id, digest: F.concat_ws(" ", doc_id, digest).alias("_document")
+    return (documents.withColumn("_document", key(F.col("doc_id").cast("long"), _digest()))
+            .join(firsts.select(key(F.col("first.doc_id"), F.col("first.digest"))), "_document", "left_semi")
             .dropDuplicates(["_document"]).select(*documents.columns))

@@ -87,6 +87,12 @@ def test_near_duplicate_groups_equal_all_pairs(spark, odd):
                                                                 (False, 9), (False, 10), (True, None)]
 
 
+def test_different_texts_with_the_same_or_no_id_are_all_kept(spark):
+    texts = [(None, prose(80, 60)), (None, prose(81, 60)), (3, prose(82, 60)), (3, prose(83, 60)), (4, prose(83, 60)), (None, prose(82, 60))]
+    kept = simhash.first_of_groups(table(spark, texts + texts[:3])).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(texts[:4])
+
+
 def test_fingerprint_bits_are_majorities():
     words = prose(9, 40).upper().split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).lower(), 42) for i in range(38)]
