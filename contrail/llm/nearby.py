@@ -18,7 +18,7 @@ def bucket_links(rows: DataFrame, payloads: DataFrame | None,
     """Links ``(a, b)`` that connect every two similar nodes of a bucket.
 
     ``rows`` has ``bucket`` and ``node`` (long).  ``payloads`` has one row of ``node``
-    and ``payload`` (an array of numbers, equally long in a bucket) for each node;
+    and ``payload`` (an array of numbers of any length) for each node;
     without it the node itself is compared.  ``similar(x, y)`` says for two aligned
     stacks of payloads which pairs are similar.  Every pair of a bucket is compared,
     but a pair that is already connected gives no link, so a bucket of n nodes gives
@@ -61,8 +61,8 @@ def _links(batches: list[pa.RecordBatch], similar) -> pa.RecordBatch:
     keys, nodes = table.column(0).to_numpy(), table.column(1).to_numpy()
     column = table.column(2).chunk(0)
     if pa.types.is_list(column.type):
-        flat = column.flatten().to_numpy()
-        load = flat.reshape(len(column), -1)
+        load = np.empty(len(column), dtype=object)
+        load[:] = column.to_numpy(zero_copy_only=False)
     else:
         load = column.to_numpy()
     label = np.arange(len(keys))

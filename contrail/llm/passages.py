@@ -1,10 +1,11 @@
 """Passages that repeat across documents.
 
-Texts are compared paragraph by paragraph, where a paragraph is a run of ``SIZE``
-words that starts at a word chosen by its surroundings.  So the same passage gives
-the same paragraphs wherever it stands, also in the middle of a line.  At least one
-paragraph starts in any ``SPACING`` words; a passage of ``SIZE + SPACING - 1`` words
-always has a whole one.
+Two kinds of text are compared.  Paragraphs are lines; they are the same when most
+of their shingles are, wherever in a line the edits are.  Inside longer lines, exact
+repeats are found by windows of ``SIZE`` words that start at words chosen by their
+surroundings, so the same passage gives the same windows wherever it stands.  At
+least one window starts in any ``SPACING`` words; a passage of ``SIZE + SPACING - 1``
+words always has a whole one.
 """
 
 from __future__ import annotations
@@ -23,7 +24,11 @@ from contrail.llm.graph import components
 from contrail.llm.nearby import bucket_links
 
 SIZE, SPACING, SHINGLE = 24, 24, 5
-SIMILARITY, RECALL = 0.8, 0.95
+SIMILARITY, RECALL = 0.8, 0.99
+#: Smallest shingles that make one key of a paragraph.
+MINIMA = 2
+#: Shingles of paragraph pairs that are compared at once.
+CHUNK = 1_000_000
 #: Most documents whose numbers are sent to every task; more are joined by shuffling.
 FEW = 200_000
 #: Odd factors that mix neighbouring words' hashes.
@@ -31,12 +36,12 @@ FACTORS = np.cumprod(np.full(SIZE, 0x9E3779B97F4A7C15, dtype=np.uint64))
 
 
 def bands(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """How many single-minimum bands find similar paragraphs with at least ``recall``.
+    """How many keys find similar paragraphs with at least ``recall``.
 
     Two paragraphs share the smallest shingle of one ordering with a chance equal
-    to their similarity.
+    to their similarity, and a key when they share it in ``MINIMA`` orderings.
     """
-    return ceil(log(1 - recall) / log(1 - similarity))
+    return ceil(log(1 - recall) / log(1 - similarity ** MINIMA))
 
 
 def _mixed(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -64,105 +69,150 @@ def _starts(words: np.ndarray) -> np.ndarray:
     return starts
 
 
-def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The first words of a text's paragraphs and, for each, its shingles' hashes."""
-    found = (text or "").encode("utf-8").lower().split()
-    if len(found) < SIZE:
-        return np.empty(0, dtype=np.int64), np.empty((0, SIZE - SHINGLE + 1), dtype=np.uint64)
-    words = np.fromiter(map(xxhash.xxh64_intdigest, found), dtype=np.uint64, count=len(found))
-    starts = _starts(words)
-    return starts, np.lib.stride_tricks.sliding_window_view(_mixed(words, SHINGLE), SIZE - SHINGLE + 1)[starts]
+def _lines(text: str | None) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """The hashes of a text's words, and ``(start, end, content)`` of its paragraphs."""
+    found, lines, at = [], [], 0
+    for line in (text or "").encode("utf-8").lower().split(b"\n"):
+        own = line.split()
+        if len(own) >= SHINGLE:
+            lines.append((at, at + len(own), xxhash.xxh64_intdigest(b" ".join(own))))
+        found += own
+        at += len(own)
+    return np.fromiter(map(xxhash.xxh64_intdigest, found), dtype=np.uint64, count=at), lines
+
+
+def _keys(words: np.ndarray, lines: list[tuple[int, int, int]], count: int) -> np.ndarray:
+    """``count`` keys for each paragraph, from the smallest of its shingles."""
+    # The last paragraph may end with the last shingle, where one more is needed.
+    shingles = np.append(_mixed(words, SHINGLE), np.uint64(0))
+    bounds = np.array([(a, b - SHINGLE + 1) for a, b, _ in lines]).ravel()
+    keys = np.zeros((len(lines), count), dtype=np.uint64)
+    for k in range(count * MINIMA):
+        ranks = (shingles ^ (shingles >> np.uint64(31))) * FACTORS[k + 2]
+        keys[:, k // MINIMA] += np.minimum.reduceat(ranks, bounds)[::2] * FACTORS[k % MINIMA]
+    return keys
 
 
 def similar(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether pairs of paragraphs have a Jaccard similarity of ``SIMILARITY`` or more."""
-    answers = [np.empty(0, dtype=bool)]
-    for at in range(0, len(one), 10_000):
-        x, y = np.sort(one[at:at + 10_000]), np.sort(other[at:at + 10_000])
-        first = lambda a: np.column_stack([np.ones(len(a), dtype=bool), a[:, 1:] != a[:, :-1]])
-        shared = ((x[:, :, None] == y[:, None, :]).any(axis=2) & first(x)).sum(axis=1)
-        answers.append(shared >= SIMILARITY * (first(x).sum(axis=1) + first(y).sum(axis=1) - shared))
-    return np.concatenate(answers)
+    """Whether pairs of paragraphs have a Jaccard similarity of ``SIMILARITY`` or more.
+
+    A paragraph is an array of its distinct shingles.
+    """
+    n, m = (np.fromiter(map(len, x), dtype=np.int64, count=len(x)) for x in (one, other))
+    answers = np.zeros(len(one), dtype=bool)
+    # Sets whose sizes differ more cannot be similar.
+    close = np.flatnonzero(np.minimum(n, m) >= SIMILARITY * np.maximum(n, m))
+    parts = np.flatnonzero(np.diff(np.cumsum((n + m)[close]) // CHUNK)) + 1
+    for part in np.split(close, parts) if len(close) else []:
+        pair = np.concatenate([np.repeat(np.arange(len(part)), n[part]), np.repeat(np.arange(len(part)), m[part])])
+        mixed = np.concatenate([*one[part], *other[part]]).view(np.uint64) ^ (pair.astype(np.uint64) * FACTORS[0])
+        order = np.argsort(mixed)
+        twice = mixed[order[1:]] == mixed[order[:-1]]
+        shared = np.bincount(pair[order[1:][twice]], minlength=len(part))
+        answers[part] = shared >= SIMILARITY * (n[part] + m[part] - shared)
+    return answers
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    """``(doc_id, start, content, keys)`` for every paragraph."""
+    """``(doc_id, start, end, content, keys)`` for every paragraph and chosen window.
+
+    Windows have no keys, as only equal ones are the same.
+    """
     count = bands()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [paragraphs(t.as_py()) for t in batch.column(1)]
-            sizes = [len(s) for s, _ in found]
-            shingles = np.concatenate([s for _, s in found])
-            content = (shingles * FACTORS[:shingles.shape[1]]).sum(axis=1, dtype=np.uint64)
-            keys = []
-            for band in range(count):
-                ranks = (shingles ^ (shingles >> np.uint64(31))) * FACTORS[band + 2]
-                keys.append(ranks.min(axis=1) if len(ranks) else np.empty(0, dtype=np.uint64))
-            flat = pa.array(np.column_stack(keys).ravel().view(np.int64))
+            rows, places, contents, keys = [], [np.empty((0, 2), np.int32)], [np.empty(0, np.uint64)], []
+            for i, text in enumerate(batch.column(1)):
+                words, lines = _lines(text.as_py())
+                if lines:
+                    places.append(np.array([x[:2] for x in lines], dtype=np.int32))
+                    contents.append(np.array([x[2] for x in lines], dtype=np.uint64))
+                    keys += list(_keys(words, lines, count).view(np.int64))
+                    rows += [i] * len(lines)
+                if len(words) >= SIZE:
+                    starts = _starts(words)
+                    places.append(np.column_stack([starts, starts + SIZE]).astype(np.int32))
+                    contents.append(_mixed(words, SIZE)[starts])
+                    keys += [None] * len(starts)
+                    rows += [i] * len(starts)
+            at = np.concatenate(places)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
-                 pa.array(np.concatenate([s for s, _ in found]).astype(np.int32)), pa.array(content.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, count, dtype=np.int32)), flat)],
-                ["doc_id", "start", "content", "keys"])
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(at[:, 0]), pa.array(at[:, 1]),
+                 pa.array(np.concatenate(contents).view(np.int64)), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "start", "end", "content", "keys"])
+
+    return documents.mapInArrow(split, "doc_id long, start int, end int, content long, keys array<long>")
+
 
-    return documents.mapInArrow(split, "doc_id long, start int, content long, keys array<long>")
+def _with_places(documents: DataFrame, places: DataFrame, value: str) -> DataFrame:
+    """``(doc_id, text, at)``: the documents in ``places`` with their list of ``value``."""
+    lists = settled(places.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(value).alias("at")))
+    return documents.join(F.broadcast(lists) if lists.count() <= FEW else lists, F.col("doc_id") == F.col("_doc")).select(
+        "doc_id", "text", "at")
 
 
 def _near_contents(documents: DataFrame, members: DataFrame) -> DataFrame:
     """Links between different paragraphs that share a key and are similar."""
     several = members.where("several").select(F.col("key").alias("bucket"), F.col("content").alias("node")).distinct()
-    samples = settled(members.where("several").groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-                      .groupBy(F.col("at.doc_id").alias("_doc")).agg(F.collect_list(F.struct("at.start", "content")).alias("at")))
-    texts = documents.join(F.broadcast(samples) if samples.count() <= FEW else samples, F.col("doc_id") == F.col("_doc"))
+    samples = members.where("several").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, wanted in zip(*batch.columns, strict=True):
-                starts, shingles = paragraphs(text.as_py())
-                found = {w["start"]: w["content"] for w in wanted.as_py()}
-                rows = [i for i, s in enumerate(starts.tolist()) if s in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([found[int(starts[i])] for i in rows], pa.int64()),
-                     pa.array([shingles[i].view(np.int64) for i in rows], pa.list_(pa.int64()))], ["node", "payload"])
-
-    # A paragraph has one sample, so its content comes once.
-    shingles = stored(texts.select("text", "at").mapInArrow(read, "node long, payload array<long>"))
+            for text, wanted in zip(*batch.columns[1:], strict=True):
+                words, lines = _lines(text.as_py())
+                own = {int(np.uint64(c).view(np.int64)): (a, b) for a, b, c in lines}
+                found = [c for c in wanted.as_py() if c in own]
+                if found:
+                    shingles = _mixed(words, SHINGLE).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found, pa.int64()),
+                         pa.array([np.unique(shingles[own[c][0]:own[c][1] - SHINGLE + 1]) for c in found], pa.list_(pa.int64()))],
+                        ["node", "payload"])
+
+    shingles = stored(_with_places(documents, samples, "content").mapInArrow(read, "node long, payload array<long>"))
     return bucket_links(several, shingles, similar)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """``(doc_id, first_word, end_word, first_doc_id, removed)``: the repeated passages.
 
-    Paragraphs are the same when they are equal or connected by paragraphs with a
-    Jaccard similarity of 0.8 or more over five-word shingles (A-Z lower-cased).
-    Paragraphs found in at least two documents are joined to passages where they
-    touch.  ``removed`` is false where the passage stands first, in the document
-    with the smallest id, and ``first_doc_id`` names that document.  Words are
+    Paragraphs are lines of five words or more.  They are the same when they are
+    equal or connected by paragraphs with a Jaccard similarity of 0.8 or more over
+    five-word shingles (A-Z lower-cased).  Inside lines and across them, passages of
+    47 words or more are found when they are equal, and shorter ones from 24 words
+    on when a chosen window lies in them.  What is found in at least two documents
+    is joined to passages where it touches.  ``removed`` is false where the passage
+    stands first, in the document with the smallest id, and ``first_doc_id`` names
+    that document; a passage that stands first may overlap one to remove.  Words are
     counted from 0, the end is exclusive.  A text without words has no passages;
     rows with the same ``doc_id`` are one document, and rows without one are left
     out, as they cannot be told apart.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     # Stored, so that texts are split once for counting and for picking.
-    rows = stored(_keyed(texts)).select("doc_id", "start", "content", F.explode("keys").alias("key"))
+    rows = stored(_keyed(texts)).select("doc_id", "start", "end", "content", F.col("keys").isNull().alias("exact"),
+                                        F.explode(F.coalesce("keys", F.array("content"))).alias("key"))
     shared = (rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
                                       (F.min("content") < F.max("content")).alias("several"))
-              .where("a < b").select("key", "several"))
+              .where("a < b or several").select("key", "several"))
     members = stored(rows.join(shared, "key"))
+    lines, place = members.where("not exact"), ["doc_id", "start", "end", "content"]
 
-    same = components(_near_contents(texts, members)).withColumnRenamed("node", "content")
-    placed = (members.select("doc_id", "start", "content").distinct().join(same, "content", "left")
-              .withColumn("component", F.coalesce("component", "content")))
+    same = components(_near_contents(texts, lines)).withColumnRenamed("node", "content")
+    placed = (lines.select(*place).distinct().join(same, "content", "left")
+              .select("doc_id", "start", "end", F.coalesce("component", "content").alias("component")))
+    windows = members.where("exact").select(*place).withColumnRenamed("content", "component")
+    placed = placed.union(windows)
     first = (placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
              .where("first_doc_id < _last").drop("_last"))
     found = placed.join(first, "component").withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
 
-    in_order = Window.partitionBy("doc_id").orderBy("start", "first_doc_id")
+    in_order = Window.partitionBy("doc_id", "removed").orderBy("start", "end")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    new = (F.col("start") > F.coalesce(F.max("start").over(before) + SIZE, F.lit(-1))) | (
-        F.col("removed") != F.lag("removed").over(in_order))
-    return (found.withColumn("_new", F.coalesce(new, F.lit(True)).cast("int"))
-            .withColumn("_passage", F.sum("_new").over(in_order)).groupBy("doc_id", "_passage")
-            .agg(F.min("start").alias("first_word"), (F.max("start") + SIZE).alias("end_word"),
-                 F.min("first_doc_id").alias("first_doc_id"), F.first("removed").alias("removed")).drop("_passage"))
+    new = F.col("start") > F.coalesce(F.max("end").over(before), F.lit(-1))
+    return (found.withColumn("_new", new.cast("int"))
+            .withColumn("_passage", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "removed", "_passage")
+            .agg(F.min("start").alias("first_word"), F.max("end").alias("end_word"), F.min("first_doc_id").alias("first_doc_id"))
+            .select("doc_id", "first_word", "end_word", "first_doc_id", "removed"))

@@ -258,6 +258,20 @@ def test_repeated_passages_equal_shared_runs(spark, odd):
     assert passages.repeated_passages(table(spark, texts).limit(0)).count() == 0
 
 
+def test_paragraphs_with_edits_in_the_middle_are_whole_passages(spark):
+    texts, want = [], {}
+    for i, (size, edits) in enumerate([(50, 1), (60, 1), (100, 2)] * 20):
+        words = prose(1000 + i, size).split()
+        changed = list(words)
+        for k in range(edits):
+            changed[size * (k + 1) // (edits + 1)] = "edited"
+        for doc_id, own in ((i, words), (500 + i, changed)):
+            texts.append((doc_id, "\n".join([prose(2000 + doc_id, 40), " ".join(own), prose(3000 + doc_id, 30)])))
+            want[doc_id] = (40, 40 + size, i, doc_id >= 500)
+    got = {r[0]: tuple(r[1:]) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert sum(got.get(i) == w for i, w in want.items()) >= 0.95 * len(want)
+
+
 def test_chain_learns_and_takes_odd_rows(spark):
     made = [(i, prose(i, 60) + (" horrid" if i % 3 == 0 else "") + (" vile" if i % 6 == 0 else "")) for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 3 == 0), int(i % 6 == 0)) for i in range(0, 400)] + [(9999, 1, 1), (401, None, 1)],
