@@ -5,7 +5,8 @@ of their shingles are, wherever in a line the edits are.  Inside longer lines, e
 repeats are found by windows of ``SIZE`` words that start at words chosen by their
 surroundings, so the same passage gives the same windows wherever it stands.  At
 least one window starts in any ``SPACING`` words; a passage of ``SIZE + SPACING - 1``
-words always has a whole one.
+words always has a whole one.  Around windows that repeat, all others are compared
+too, which finds where the passage begins and ends.
 """
 
 from __future__ import annotations
@@ -174,6 +175,27 @@ def _near_contents(documents: DataFrame, members: DataFrame) -> DataFrame:
     return bucket_links(several, shingles, similar)
 
 
+def _windows_around(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """``(doc_id, start, end, content)`` of all windows that overlap those in ``members``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, wanted in zip(*batch.columns, strict=True):
+                words, _ = _lines(text.as_py())
+                if len(words) < SIZE:
+                    continue
+                contents = _mixed(words, SIZE).view(np.int64)
+                near = np.add.outer(np.array(wanted.as_py()), np.arange(1 - SIZE, SIZE)).ravel()
+                marked = np.zeros(len(contents), dtype=bool)
+                marked[near[(near >= 0) & (near < len(contents))]] = True
+                starts = np.flatnonzero(marked).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(starts), doc_id.as_py())), pa.array(starts), pa.array(starts + np.int32(SIZE)),
+                     pa.array(contents[starts])], ["doc_id", "start", "end", "content"])
+
+    return _with_places(documents, members, "start").mapInArrow(read, "doc_id long, start int, end int, content long")
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """``(doc_id, first_word, end_word, first_doc_id, removed)``: the repeated passages.
 
@@ -202,7 +224,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     same = components(_near_contents(texts, lines)).withColumnRenamed("node", "content")
     placed = (lines.select(*place).distinct().join(same, "content", "left")
               .select("doc_id", "start", "end", F.coalesce("component", "content").alias("component")))
-    windows = members.where("exact").select(*place).withColumnRenamed("content", "component")
+    windows = stored(_windows_around(texts, members.where("exact"))).withColumnRenamed("content", "component")
     placed = placed.union(windows)
     first = (placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
              .where("first_doc_id < _last").drop("_last"))

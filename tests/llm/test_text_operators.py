@@ -272,6 +272,23 @@ def test_paragraphs_with_edits_in_the_middle_are_whole_passages(spark):
     assert sum(got.get(i) == w for i, w in want.items()) >= 0.95 * len(want)
 
 
+def test_exact_passages_inside_lines_are_found_to_their_ends(spark):
+    texts, want = [], set()
+    for i in range(30):
+        shared = prose(4000 + i, 51 + i % 9)
+        for k in range(3):
+            # The second and third document share more than the first one has.
+            more = prose(7000 + i, 10) + " " if k else ""
+            texts.append((3 * i + k, f"{prose(5000 + 3 * i + k, 33 + k)} {more}{shared} {prose(6000 + 3 * i + k, 70)}"))
+            start = 33 + k + (10 if k else 0)
+            if k == 0:
+                want.add((3 * i, start, start + 51 + i % 9, 3 * i, False))
+            if k == 2:
+                want.add((3 * i + 2, start - 10, start + 51 + i % 9, 3 * i, True))
+    got = set(map(tuple, passages.repeated_passages(table(spark, texts)).collect()))
+    assert want <= got
+
+
 def test_chain_learns_and_takes_odd_rows(spark):
     made = [(i, prose(i, 60) + (" horrid" if i % 3 == 0 else "") + (" vile" if i % 6 == 0 else "")) for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 3 == 0), int(i % 6 == 0)) for i in range(0, 400)] + [(9999, 1, 1), (401, None, 1)],
