@@ -2,6 +2,8 @@
 
 A sketch keeps every shingle hash below a fixed share of the hash range, so its
 size follows the text's and a short text can be looked up in a very long one.
+Of texts with n shingles, one in 2**n has no hash below the threshold and is not
+found in a longer text: 2 % of those with six shingles, half of those with one.
 The sketch of two texts together is the union of their sketches.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5
 #: The share of all shingle hashes that a sketch keeps.
-SHARE = 1 / 8
+SHARE = 1 / 2
 
 
 def sketch(text: str | None) -> np.ndarray:

@@ -243,6 +243,16 @@ def test_sketches_estimate_containment():
     assert sketches.containment(sketches.sketch(None), sketches.sketch(" ")) == 1.0 and len(sketches.sketch("x")) == 1
 
 
+def test_short_texts_are_found_in_long_ones():
+    found = defaultdict(list)
+    words = LONG.split()
+    whole = sketches.sketch(LONG)
+    for size in (10, 14, 24):
+        for at in range(0, 29_000, 29):
+            found[size].append(sketches.containment(whole, sketches.sketch(" ".join(words[at:at + size]))) == 1.0)
+    assert np.mean(found[10]) > 0.97 and np.mean(found[14]) > 0.99 and all(found[24])
+
+
 def test_repeated_passages_equal_shared_runs(spark, odd):
     shared, near = prose(70, 55), prose(71, 200).split()
     texts = list(ODD) + [(20, prose(21, 90) + " " + shared + "\n" + prose(22, 30)), (21, prose(23, 33) + "\n" + shared + " " + prose(24, 70)),
