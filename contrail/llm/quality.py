@@ -26,8 +26,10 @@ LEAST_TEXTS = 200
 #: How many quartile distances beyond the quartiles a text may lie.
 FENCE = 4.0
 #: Per measure the least quartile distance, so that a source of uniform texts
-#: does not reject a slightly different one.
-MEASURES = {"word_length": 0.5, "symbol_rate": 0.05, "line_rate": 0.02, "repeat_rate": 0.075, "capital_rate": 0.25}
+#: does not reject a slightly different one.  ``FENCE`` times that of capitals is far
+#: below 1, so that texts all in capitals are rejected; that of repeated words is the
+#: base rule's 30 %, as good texts come close to it.
+MEASURES = {"word_length": 0.5, "symbol_rate": 0.05, "line_rate": 0.02, "repeat_rate": 0.075, "capital_rate": 0.1}
 
 
 def _repeated_words(found: Column) -> Column:

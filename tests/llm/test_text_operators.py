@@ -64,6 +64,12 @@ def test_quality_thresholds_follow_the_source(spark):
     assert quality.good_documents(rows).columns == rows.columns
 
 
+def test_texts_all_in_capitals_are_rejected(spark):
+    plain = [(i, prose(i, 80)) for i in range(300)]
+    kept = {r.doc_id for r in quality.good_documents(table(spark, [*plain, (900, prose(900, 80).upper())], ["a"])).collect()}
+    assert kept == {i for i, _ in plain}
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark, odd):
     pick, texts = random.Random(5), list(ODD)
     for i in range(60):
