@@ -27,7 +27,11 @@ WAITING = 512
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold at most."""
+    """What one sequence may hold at most.
+
+    In documents every id bears loss, so by default ``loss_tokens`` equals ``tokens``
+    and never acts.  Instruction data with prompts needs a lower ``loss_tokens``.
+    """
 
     tokens: int = 2048
     segments: int = 64
