@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN = -2147483648
@@ -13,6 +13,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is computed once per row, however often it is read.
+
+    The optimizer copies a plain column's expression into every filter and column that
+    reads it; it does not do so with the output of a generator.
+    """
+    return df.select("*", F.explode(F.array(F.struct(value.alias(name)))).alias("_computed")).select(
+        *df.columns, F.col(f"_computed.{name}").alias(name))
+
+
 def matches_fully(c: Column | str, pattern: str) -> Column:
     """True when the whole string matches ``pattern``.
 

@@ -27,8 +27,8 @@ from contrail.plans.models import (
     class1_probability,
     fit,
     forest_node_data,
-    load_model,
     logreg_coefficients,
+    score,
 )
 from contrail.schema import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TARGETS, Target, model_id
 from contrail.session import complete_folders, input_files, work_path
@@ -155,13 +155,11 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parquet_sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each run's matrix to its own Parquet folder, twice; read all back."""
     out = output_dir(spark, "parquet_sink_overwrite", tables_dir)
-    cells = evaluate.confusion_counts(read_scored_flights(spark, tables_dir))
-    matrix = evaluate.confusion_matrix(cells)
+    matrix = evaluate.confusion_matrix(evaluate.confusion_counts(read_scored_flights(spark, tables_dir)))
     for _ in range(2):
         evaluate.write_matrices(matrix, f"{out}/runs")
-    # Folders of runs that the input no longer has may still be there.
-    return spark.read.parquet(f"{out}/runs").join(cells.select(*evaluate.RUN), evaluate.RUN, "left_semi").select(
-        "target", "algorithm", "predicted_label", "y_is_0", "y_is_1")
+    return spark.read.schema("predicted_label double, y_is_0 double, y_is_1 double, target string, algorithm string") \
+        .parquet(f"{out}/runs").select("target", "algorithm", "predicted_label", "y_is_0", "y_is_1")
 
 
 def probability_threshold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,9 +223,8 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted lines into a typed table; rejected lines into a quarantine."""
     out = output_dir(spark, "csv_ingest", tables_dir)
-    classified = csv_lines.classify(read_csv_lines(spark, tables_dir))
-    csv_lines.rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return presets.write_table(csv_lines.accepted_rows(classified), f"{out}/flights")
+    flights, _ = csv_lines.write_classified(csv_lines.classify(read_csv_lines(spark, tables_dir)), f"{out}/lines")
+    return flights
 
 
 def csv_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,7 +498,10 @@ def _per_target(fn, targets=TARGETS) -> list:
 
 
 def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forests for the three targets, exposed as a readable node table."""
+    """Forests for the three targets, exposed as a readable node table.
+
+    A target without training rows has no trees and gives no rows.
+    """
     out = output_dir(spark, "forest_fit", tables_dir)
     current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
 
@@ -509,12 +509,13 @@ def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         usable = _usable(current, t)
         encoder = FormulaEncoder(t.formula).fit(usable)
         train, _ = presets.encoded_split(encoder, usable)
-        model = fit("forest", train)
-        train.unpersist()
         mid = model_id(t, "forest")
-        path = f"{out}/models/{mid}"
-        model.write().overwrite().save(path)
-        nodes = forest_node_data(spark, path).select(F.lit(mid).alias("model_id"), "treeID", "nodeData")
+        bundle = ModelBundle("forest", encoder, fit("forest", train))
+        train.unpersist()
+        folder = bundle.save(spark, f"{out}/models/{mid}")
+        if bundle.model is None:
+            return spark.createDataFrame([], saved_models.DESCRIBED_NODES)
+        nodes = forest_node_data(spark, f"{folder}/classifier").select(F.lit(mid).alias("model_id"), "treeID", "nodeData")
         names = spark.createDataFrame([(mid, i, n) for i, n in enumerate(encoder.slot_names())],
                                       "model_id string, slot int, name string")
         return saved_models.describe_forest(nodes, names)
@@ -523,7 +524,10 @@ def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logistic models for the three targets: intercept and coefficient by slot."""
+    """Logistic models for the three targets: intercept and coefficient by slot.
+
+    They are null for a target without training rows.
+    """
     out = output_dir(spark, "logreg_fit", tables_dir)
     current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
 
@@ -540,13 +544,16 @@ def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _save_and_reload(spark: SparkSession, tables_dir: str, job: str, algorithm: str) -> DataFrame:
+    """Test flights scored by a model that was saved and loaded; null scores if no row trains."""
     out = output_dir(spark, job, tables_dir)
-    _, train, test = _train_side(spark, tables_dir, out, DEPARTURE_DELAY)
+    encoder, train, test = _train_side(spark, tables_dir, out, DEPARTURE_DELAY)
     model = fit(algorithm, train)
     train.unpersist()
-    path = f"{out}/model"
-    model.write().overwrite().save(path)
-    reloaded = load_model(algorithm, path)
+    ModelBundle(algorithm, encoder, model).save(spark, f"{out}/model")
+    reloaded = ModelBundle.load(spark, f"{out}/model").model
+    if reloaded is None:
+        return presets.write_table(score(None, test, ["FLIGHT_ID"]).select("FLIGHT_ID", "probability_1", "prediction"),
+                                   f"{out}/scores")
     # Both models score in one pass; the second's columns take names of their own.
     again = reloaded.setRawPredictionCol("_raw").setProbabilityCol("_probability").setPredictionCol("_prediction")
     both = again.transform(model.transform(test))

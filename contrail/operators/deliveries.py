@@ -85,9 +85,18 @@ def late_rows(records: DataFrame, max_days: int = 7) -> DataFrame:
     )
 
 
+#: Characters with Unicode's White_Space property.
+WHITE_SPACE = ("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
 def normalize_code(c: Column) -> Column:
-    """Airport/carrier code compared without surrounding white space or case."""
-    return F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    """Airport/carrier code compared without surrounding white space or case.
+
+    Trimming keeps no state between rows, unlike a regular expression: several threads
+    may optimize plans that share this expression, and each folds its constants.
+    """
+    return F.upper(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def restrict_to_airport(df: DataFrame, airport: str) -> DataFrame:

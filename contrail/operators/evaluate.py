@@ -176,13 +176,12 @@ def confusion_matrix(cells: DataFrame, group: list[str] | None = None,
 def write_matrices(matrix: DataFrame, path: str) -> None:
     """Write each run's matrix rows to ``path/target=<t>/algorithm=<a>``.
 
-    Dynamic partition overwrite replaces exactly the folders of the runs
-    being written and leaves other runs' folders alone, so re-running never
-    appends; one write job covers every run.
+    The whole output is replaced, so folders of runs that the input no longer has
+    go too; one write job covers every run.
     """
     (matrix.repartition(*RUN)
      .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "static")
      .partitionBy(*RUN)
      .parquet(path))
 

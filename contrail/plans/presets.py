@@ -112,20 +112,19 @@ def training_vectors(encoder: FittedEncoder, train: DataFrame) -> DataFrame:
 
 
 def _train_one(run: TargetRun, algorithm: str, train_v: DataFrame, test_v: DataFrame, out_dir: str,
-               params: dict) -> tuple[str, DataFrame, DataFrame, ModelBundle | None]:
+               params: dict) -> tuple[str, DataFrame, DataFrame, ModelBundle]:
     """Train, save, score and evaluate one classifier of a target.
 
-    Without training rows there is no model and nothing is scored; the report
-    then has zero cells and no accuracy.
+    Without training rows an empty model replaces an earlier one and nothing is
+    scored; the report then has zero cells and no accuracy.
     """
     spark = train_v.sparkSession
     target, encoder = run.target, run.encoder
     mid = model_id(target, algorithm)
-    bundle = None
+    bundle = ModelBundle(algorithm, encoder, fit(algorithm, train_v, **params))
+    bundle.save(spark, f"{out_dir}/models/{mid}")
     scored = spark.createDataFrame([], SCORED_SCHEMA).select(*SCORED_COLUMNS)
-    if not train_v.isEmpty():
-        bundle = ModelBundle(algorithm, encoder, fit(algorithm, train_v, **params))
-        bundle.save(spark, f"{out_dir}/models/{mid}")
+    if bundle.model is not None:
         scored = score(bundle.model, test_v, ["FLIGHT_ID", "label"]).select(
             "FLIGHT_ID", F.lit(target.column).alias("target"), F.lit(algorithm).alias("algorithm"),
             "label", "raw_prediction", "probability", "prediction")

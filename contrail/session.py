@@ -74,12 +74,16 @@ def local_path(path: str) -> str | None:
     return path
 
 
-def complete_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the tables under ``path`` whose writing has finished."""
+def complete_folders(spark: SparkSession, path: str, table: str = "") -> list[str]:
+    """Names of the folders under ``path`` whose writing has finished.
+
+    A folder is a table, or holds ``table``, which is written last.
+    """
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    pattern = jvm.org.apache.hadoop.fs.Path("/".join(filter(None, [path, "*", table, "_SUCCESS"])))
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return [f.getPath().getParent().getName() for f in found or []]
+    folders = [f.getPath().getParent() for f in found or []]
+    return [(f.getParent() if table else f).getName() for f in folders]
 
 
 def input_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions.columns import strict_int, strip_quotes
+from contrail.functions.columns import strict_int, strip_quotes, with_computed
 from contrail.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 NUM_FIELDS = len(FLIGHT_SCHEMA.fields)
@@ -48,11 +48,10 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     small however many columns the schema has; a row's fields are split and
     parsed once and every output column is a cheap element lookup.
     """
-    split_lines = (lines.where((F.col("line_number") != 1) & (F.col("line") != ""))
-                        .select(*KEY, "line", _stripped_fields(F.col("line")).alias("_fields")))
-    return split_lines.select(
-        *KEY, "line", F.size("_fields").cast("int").alias("n_fields"), "_fields",
-        F.transform("_fields", lambda x: strict_int(x)).alias("_ints"))
+    data = lines.where((F.col("line_number") != 1) & (F.col("line") != "")).select(*KEY, "line")
+    split_lines = with_computed(data, "_fields", _stripped_fields(F.col("line")))
+    typed = with_computed(split_lines, "_ints", F.transform("_fields", lambda x: strict_int(x)))
+    return typed.select(*KEY, "line", F.size("_fields").cast("int").alias("n_fields"), "_fields", "_ints")
 
 
 def typed_columns(schema: T.StructType = FLIGHT_SCHEMA) -> list[Column]:
@@ -90,9 +89,9 @@ def first_bad_integer(schema: T.StructType = FLIGHT_SCHEMA) -> Column:
 def classify(lines: DataFrame, schema: T.StructType = FLIGHT_SCHEMA) -> DataFrame:
     """Parsed data lines with ``reason`` (null when accepted) and ``bad_column``."""
     n = len(schema.fields)
-    bad = first_bad_integer(schema)
-    return parsed_lines(lines).select(
-        "*",
+    bad = F.col("_bad")
+    return with_computed(parsed_lines(lines), "_bad", first_bad_integer(schema)).select(
+        *KEY, "line", "n_fields", "_fields", "_ints",
         F.when(F.col("n_fields") != n, F.lit("field_count"))
          .when(bad.isNotNull(), F.lit("bad_integer")).alias("reason"),
         F.when(F.col("n_fields") == n, bad).alias("bad_column"),
@@ -108,6 +107,17 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
         *KEY, "reason", "n_fields", "bad_column", "line")
 
 
+def write_classified(classified: DataFrame, path: str, schema: T.StructType = FLIGHT_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """Write accepted and rejected lines in one pass, each to a folder of its own; read both back."""
+    outcome = F.when(F.col("reason").isNull(), "flights").otherwise("quarantine")
+    rows = classified.select(*KEY, *typed_columns(schema), "reason", "n_fields", "bad_column",
+                             F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), outcome.alias("outcome"))
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    written = classified.sparkSession.read.schema(rows.schema).parquet(path)
+    return (written.where("outcome = 'flights'").select(*KEY, *schema.fieldNames()),
+            written.where("outcome = 'quarantine'").select(*KEY, "reason", "n_fields", "bad_column", "line"))
+
+
 def strict_scan(lines: DataFrame, schema: T.StructType = FLIGHT_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """(accepted typed rows, quarantined lines with reasons)."""
     classified = classify(lines, schema)

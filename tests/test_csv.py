@@ -10,6 +10,7 @@ from contrail import jobs
 from contrail.schema import FLIGHT_COLUMNS
 from contrail.sources import csv_lines
 from contrail.sources.csv_files import read_flight_csv
+from contrail.sources.tables import read_csv_lines
 from tests.oracle import assert_matches
 
 LINE_SCHEMA = "source_file string, line_number bigint, line string"
@@ -107,3 +108,9 @@ QUERIES = {
 def test_matches_sql(spark, tables, name, scale):
     job, sql = QUERIES[name]
     assert_matches(job(spark, tables[scale]), tables[scale], sql)
+
+
+def test_lines_are_split_once(spark, tables):
+    classified = csv_lines.classify(read_csv_lines(spark, tables["sf0.001"]))
+    for result in (csv_lines.accepted_rows(classified), csv_lines.rejected_lines(classified)):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -60,7 +60,7 @@ def test_replaced_table_gives_new_results(spark, tables, scratch):
     counts = []
     for source in ("sf0.001", "odd"):
         for name in ("scored_flights", "flight_records"):
-            shutil.copy(f"{tables[source]}/{name}.parquet", f"{folder}/{name}.parquet")
+            shutil.copyfile(f"{tables[source]}/{name}.parquet", f"{folder}/{name}.parquet")
         got = sorted(jobs.stream_confusion_counts(spark, folder).collect())
         assert got == sorted(jobs.evaluation_report(spark, folder).select(*jobs.stream_confusion_counts(spark, folder).columns).collect())
         counts.append(jobs.flight_records_current(spark, folder).count())

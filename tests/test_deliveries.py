@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -96,3 +97,12 @@ def test_approx_distinct_within_five_percent(spark, tables):
     for column, estimate in approx.items():
         exact = records.select(column).where(f"{column} IS NOT NULL").distinct().count()
         assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_one_restricted_table_is_read_from_several_threads(spark):
+    flights = spark.createDataFrame([(i, c, "LAX") for i, c in enumerate(("SAN", " san\u2003", "SFO", None))],
+                                    "FLIGHT_ID long, ORIGIN_AIRPORT string, DESTINATION_AIRPORT string")
+    kept = deliveries.restrict_to_airport(flights.repartition(2), "\u3000San ")
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(lambda n: sorted(r[0] for r in kept.where(f"FLIGHT_ID <> {n + 9}").collect()), range(60)))
+    assert found == [[0, 1]] * 60

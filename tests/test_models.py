@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-import os
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from contrail import jobs
@@ -13,9 +13,8 @@ from contrail.operators.split import usable_rows
 from contrail.plans import presets, saved_models
 from contrail.plans.formula import FormulaEncoder
 from contrail.plans.models import ModelBundle, fit, forest_node_data, score
-from contrail.schema import DEPARTURE_DELAY
-from contrail.session import local_path
-from contrail.sources.tables import read_flight_records
+from contrail.schema import DEPARTURE_DELAY, TARGETS
+from contrail.sources.tables import read_flight_records, read_model_slots, read_scheduled_flights
 
 
 @pytest.fixture(scope="module")
@@ -125,8 +124,8 @@ def test_model_comparison_laws(spark, tables):
     dep = rows[("DEPARTURE_DELAY_INDEX", "logreg")]
     assert sorted((m.predicted_label, m.y_is_0, m.y_is_1) for m in matrix) == [
         (0.0, dep.tp, dep.fp), (1.0, dep.fn, dep.tn)]
-    path = local_path(f"{out}/models/cancellation_forest/classifier")
-    assert path is None or os.path.isdir(path)
+    saved = ModelBundle.load(spark, f"{out}/models/cancellation_forest")
+    assert saved.algorithm == "forest" and saved.model.getNumTrees == 20
 
 
 def test_scheduled_predictions_cover_every_flight(spark, tables):
@@ -136,3 +135,51 @@ def test_scheduled_predictions_cover_every_flight(spark, tables):
     assert preds.count() == 3 * n_flights
     for r in preds.where("probability IS NOT NULL").collect():
         assert (r.prediction == 1.0) == (r.probability > 0.5)
+
+
+def one_label(spark, tables, folder, label):
+    """Flight deliveries with the same outcome everywhere, or none at all."""
+    records = read_flight_records(spark, tables["sf0.001"])
+    rows = records.limit(0) if label is None else records.withColumns(
+        {t.column: F.lit(label) for t in TARGETS})
+    rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/flight_records.parquet")
+    read_scheduled_flights(spark, tables["sf0.001"]).write.mode("overwrite").parquet(f"{folder}/scheduled_flights.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_the_only_label_is_always_predicted(spark, tables, scratch, label):
+    folder = one_label(spark, tables, scratch, label)
+    for r in jobs.model_comparison(spark, folder).collect():
+        assert r.n_scored > 0 and r.accuracy_pct == 100.0
+    values = [r.coefficient for r in jobs.logreg_fit(spark, folder).collect()]
+    assert values and all(map(math.isfinite, values))
+    p = score(fit("logreg", spark.createDataFrame([(Vectors.dense(1.0, 2.0), float(label))], ["features", "label"])),
+              spark.createDataFrame([(1, Vectors.dense(9.0, -9.0))], ["id", "features"]), ["id"]).first().probability_1
+    assert abs(p - label) < 1e-3
+
+
+def test_jobs_without_training_rows(spark, tables, scratch):
+    folder = one_label(spark, tables, scratch, 1)
+    assert jobs.score_scheduled_flights(spark, folder).where("probability IS NOT NULL").count() > 0
+    one_label(spark, tables, scratch, None)  # the models of the run before must not be used again
+    spark.catalog.refreshByPath(folder)
+    upcoming = jobs.score_scheduled_flights(spark, folder)
+    assert upcoming.count() > 0 and upcoming.where("probability IS NOT NULL OR prediction IS NOT NULL").count() == 0
+    for r in jobs.model_comparison(spark, folder).collect():
+        assert (r.n_scored, r.accuracy_pct) == (0, None)
+    assert jobs.forest_fit(spark, folder).columns == saved_models.describe_forest(
+        spark.read.parquet(f"{tables['sf0.001']}/forest_nodes.parquet"), read_model_slots(spark, tables["sf0.001"])).columns
+    for job in (jobs.forest_fit, jobs.forest_save, jobs.logreg_save, jobs.model_bundle_save, jobs.score_test_flights):
+        assert job(spark, folder).count() == 0
+    assert {r.name for r in jobs.logreg_fit(spark, folder).where("coefficient IS NULL").collect()} >= {"(intercept)", "FLIGHT_NUMBER"}
+
+
+def test_an_unfinished_save_leaves_the_earlier_model(spark, trained, scratch):
+    path = f"{scratch}/bundle"
+    ModelBundle("logreg", trained["encoder"], trained["logreg"]).save(spark, path)
+    trained["forest"].save(f"{path}/{2:09d}-stopped/classifier")
+    assert ModelBundle.load(spark, path).algorithm == "logreg"
+    ModelBundle("forest", trained["encoder"], None).save(spark, path)
+    assert ModelBundle.load(spark, path).model is None
+    assert ModelBundle.load(spark, f"{scratch}/nothing") is None
