@@ -4,8 +4,9 @@ Each module holds one operator on DataFrames: ``quality`` (adaptive quality
 thresholds), ``toxicity`` (classifier chain), ``passages`` (repeated passages),
 ``chat`` (conversation logs to training text), ``mixing`` (source weights),
 ``packing`` (fixed-length sequences), ``pii`` (personal data), ``urls`` (address
-filter), ``simhash`` (near-duplicate groups) and ``sketches`` (document
-fingerprints).  ``queries`` applies them to a folder of tables.
+filter), ``simhash`` (near-duplicate groups), ``sketches`` (document
+fingerprints), ``trusted`` (quality classifier learned from good documents),
+``phrases`` (collocations) and ``divergence`` (differences between sources).  ``queries`` applies them to a folder of tables.
 """
 
 import sys

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import mixing, packing, passages, pii, quality, simhash, toxicity, urls
+from contrail.llm import divergence, mixing, packing, passages, phrases, pii, quality, simhash, toxicity, trusted, urls
 from contrail.llm.common import settled
 from contrail.sources.tables import read_table
 
@@ -75,3 +75,25 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_groups(read_table(spark, tables_dir, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance of being good, learned from documents labelled good and unlabelled ones.
+
+    A fifth of the documents, by a checksum of the id, takes no part in learning.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    good = read_table(spark, tables_dir, "labels").where(~held_out & (F.col("quality") == 1)).select("doc_id")
+    return trusted.scored(documents, good, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one apart."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents").select("text", "lang", "source"))
