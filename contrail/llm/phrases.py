@@ -23,6 +23,8 @@ from contrail.llm.rolling import Words, kinds, mixed, split_words, stretch_hashe
 
 #: Phrases are cut at these characters, and into words at blanks and tabs.
 TABLE = kinds(b" \t", b".,;:!?\n\v\f\r")
+#: Bytes with A-Z lower-cased.
+LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 LONGEST = 4
 #: Least number of occurrences of a phrase.
 LEAST = 30
@@ -35,7 +37,7 @@ BITS = 1 << 27
 #: Bits of one row of it, as Spark's bitmap functions have it.
 ROW = 1 << 15
 #: Phrases that a task counts before it passes them on.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -43,11 +45,6 @@ def _texts(documents: DataFrame) -> DataFrame:
                             F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
 
 
-def _lower(column: pa.Array) -> pa.Array:
-    """The texts with A-Z lower-cased."""
-    return pa.array([t.as_py().lower() for t in column], pa.binary())
-
-
 def _phrases(words: Words, hashes: np.ndarray, langs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where phrases of ``length`` words start, and their hashes, which differ between languages."""
     start = np.arange(len(hashes) - length + 1)
@@ -64,8 +61,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray
     """Words, their hashes, a hash of each text's language, and the languages."""
     for batch in batches:
         langs = np.array([xxhash.xxh64_intdigest(x.as_py()) for x in batch.column(1)], dtype=np.uint64)
-        for words in split_words(_lower(batch.column(0)), TABLE):
+        for words in split_words(batch.column(0), TABLE):
             if len(words.start):
+                words.data = LOWER[words.data]
                 yield words, words.hashes(), langs, batch.column(1)
 
 
