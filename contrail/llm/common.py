@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,22 @@ def stored(df: DataFrame) -> DataFrame:
 
     The files stay in the shared checkpoint folder until that is cleaned.
     """
+    return _written(df)[0]
+
+
+def _written(df: DataFrame) -> tuple[DataFrame, str]:
     path = work_path(df.sparkSession, "llm", uuid.uuid4().hex)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but the files go when the block ends.
+
+    What the block makes of them must be stored or settled by then.
+    """
+    table, path = _written(df)
+    yield table
+    folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

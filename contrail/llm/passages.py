@@ -5,8 +5,9 @@ of their shingles are, wherever in a line the edits are.  Inside longer lines, e
 repeats are found by windows of ``SIZE`` words that start at words chosen by their
 surroundings, so the same passage gives the same windows wherever it stands.  At
 least one window starts in any ``SPACING`` words; a passage of ``SIZE + SPACING - 1``
-words always has a whole one.  Around windows that repeat, all others are compared
-too, which finds where the passage begins and ends.
+words always has a whole one.  Windows that repeat and touch make runs.  Around the first
+and the last window of a run, wherever they stand, all others are compared too, which
+finds where the passage begins and ends.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.common import settled, stored
+from contrail.llm.common import settled, stored, stored_meanwhile
 from contrail.llm.graph import components
 from contrail.llm.nearby import bucket_links
 
@@ -171,8 +172,24 @@ def _near_contents(documents: DataFrame, members: DataFrame) -> DataFrame:
                          pa.array([np.unique(shingles[own[c][0]:own[c][1] - SHINGLE + 1]) for c in found], pa.list_(pa.int64()))],
                         ["node", "payload"])
 
-    shingles = stored(_with_places(documents, samples, "content").mapInArrow(read, "node long, payload array<long>"))
-    return bucket_links(several, shingles, similar)
+    with stored_meanwhile(_with_places(documents, samples, "content").mapInArrow(read, "node long, payload array<long>")) as shingles:
+        return settled(bucket_links(several, shingles, similar))
+
+
+def _removed(placed: DataFrame) -> DataFrame:
+    """Places whose component stands in several documents, with the first of these and whether it is another one."""
+    first = (placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
+             .where("first_doc_id < _last").drop("_last"))
+    return placed.join(first, "component").withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
+
+
+def _at_ends(windows: DataFrame) -> DataFrame:
+    """The windows whose content begins or ends a run of touching windows in any document."""
+    in_order = Window.partitionBy("doc_id", "removed").orderBy("start")
+    outer = (F.coalesce(F.lag("end").over(in_order) < F.col("start"), F.lit(True))
+             | F.coalesce(F.lead("start").over(in_order) > F.col("end"), F.lit(True)))
+    contents = _removed(windows).withColumn("_outer", outer).where("_outer").select("component").distinct()
+    return windows.join(contents, "component", "left_semi")
 
 
 def _windows_around(documents: DataFrame, members: DataFrame) -> DataFrame:
@@ -213,22 +230,21 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     # Stored, so that texts are split once for counting and for picking.
-    rows = stored(_keyed(texts)).select("doc_id", "start", "end", "content", F.col("keys").isNull().alias("exact"),
-                                        F.explode(F.coalesce("keys", F.array("content"))).alias("key"))
-    shared = (rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
-                                      (F.min("content") < F.max("content")).alias("several"))
-              .where("a < b or several").select("key", "several"))
-    members = stored(rows.join(shared, "key"))
+    with stored_meanwhile(_keyed(texts)) as keyed:
+        rows = keyed.select("doc_id", "start", "end", "content", F.col("keys").isNull().alias("exact"),
+                            F.explode(F.coalesce("keys", F.array("content"))).alias("key"))
+        shared = (rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
+                                          (F.min("content") < F.max("content")).alias("several"))
+                  .where("a < b or several").select("key", "several"))
+        members = stored(rows.join(shared, "key"))
     lines, place = members.where("not exact"), ["doc_id", "start", "end", "content"]
 
     same = components(_near_contents(texts, lines)).withColumnRenamed("node", "content")
     placed = (lines.select(*place).distinct().join(same, "content", "left")
               .select("doc_id", "start", "end", F.coalesce("component", "content").alias("component")))
-    windows = stored(_windows_around(texts, members.where("exact"))).withColumnRenamed("content", "component")
-    placed = placed.union(windows)
-    first = (placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-             .where("first_doc_id < _last").drop("_last"))
-    found = placed.join(first, "component").withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
+    windows = members.where("exact").select("doc_id", "start", "end", F.col("content").alias("component"))
+    around = stored(_windows_around(texts, _at_ends(windows))).withColumnRenamed("content", "component").select(*windows.columns)
+    found = _removed(placed.union(windows).union(around))
 
     in_order = Window.partitionBy("doc_id", "removed").orderBy("start", "end")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
