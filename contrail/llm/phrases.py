@@ -1,8 +1,8 @@
 """Collocations: phrases whose words stand together more often than apart.
 
-Texts are read a few times.  Each time every phrase is hashed, but only phrases whose
-parts were frequent the time before are counted, so that rare ones, which are nearly all,
-do not travel.  The frequent hashes go to the tasks as a bitmap of fixed size: a full
+Texts are read three times.  First all words and pairs of words are hashed and counted, then
+longer phrases, but only if all pairs in them are frequent, so that rare ones, which are nearly
+all, do not travel.  The frequent hashes go to the tasks as a bitmap of fixed size: a full
 one lets rare phrases through, which costs time and changes nothing.  Last, the
 frequent phrases are written out from where they stand, compared with all their
 occurrences and counted again by their text, so equal hashes do no harm.
@@ -32,6 +32,8 @@ LEAST = 30
 WITHIN = 80
 #: Phrases listed for each language.
 BEST = 2_000
+#: Bits of a hash that travel with its count.
+HASH = (1 << 40) - 1
 #: Bits of the bitmap of frequent hashes (16 MB).
 BITS = 1 << 27
 #: Bits of one row of it, as Spark's bitmap functions have it.
@@ -90,7 +92,7 @@ def _frequent(texts: DataFrame, lengths: Sequence[int], part: int = 0, bitmap: n
                 if bitmap is not None:
                     n = length - part + 1
                     found = found[known[start + n] - known[start] == n]
-                waiting.append(found)
+                waiting.append(found & np.uint64(HASH))
                 size += len(found)
             if size > BLOCK:
                 yield counted()
@@ -142,10 +144,9 @@ def frequent_phrases(documents: DataFrame) -> DataFrame:
     The row with 0 words has the number of all words of a language.
     """
     texts = _texts(documents)
-    single = settled(_frequent(texts, [1]))
-    double = settled(_frequent(texts, [2], 1, _bitmap(single)))
-    longer = _frequent(texts, range(3, LONGEST + 1), 2, _bitmap(double))
-    bitmap = _bitmap(single.union(double).union(longer))
+    short = settled(_frequent(texts, [1, 2]))
+    longer = _frequent(texts, range(3, LONGEST + 1), 2, _bitmap(short))
+    bitmap = _bitmap(short.union(longer))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, hashes, langs, names in _read(batches):
