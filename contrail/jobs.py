@@ -30,9 +30,10 @@ from contrail.plans.models import (
     logreg_coefficients,
     score,
 )
-from contrail.schema import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TARGETS, Target, model_id
+from contrail.schema import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, FLIGHT_COLUMNS, TARGETS, Target, model_id
 from contrail.session import complete_folders, input_files, work_path
 from contrail.sources import csv_lines
+from contrail.sources.csv_files import read_flight_csv, write_flight_csv
 from contrail.sources.tables import (
     read_csv_lines,
     read_flight_records,
@@ -457,6 +458,22 @@ def csv_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presets.comparison_report(runs, out)
 
 
+def model_input_file(spark: SparkSession, tables_dir: str, airport: str | None = None) -> DataFrame:
+    """The headed CSV file that the models start from, written from raw deliveries and read back."""
+    out = output_dir(spark, "model_input_file", tables_dir)
+    write_flight_csv(deliveries.model_input(_current(spark, tables_dir, FLIGHT_COLUMNS), airport), f"{out}/flights")
+    return read_flight_csv(spark, f"{out}/flights", exact=True)
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All six models trained anew; each replaces its saved predecessor only if it ranks test flights better."""
+    out = output_dir(spark, "retrain_and_promote", tables_dir)
+    current = presets.prepare_current(read_flight_records(spark, tables_dir), f"{out}/current")
+    slots, nodes = read_model_slots(spark, tables_dir), read_forest_nodes(spark, tables_dir)
+    rows = [row for found in _per_target(lambda t: selection.retrain(current, t, slots, nodes, out)) for row in found]
+    return spark.createDataFrame(rows, "model_id string, n_compared long, auc_saved double, auc_new double, promoted boolean")
+
+
 def time_split_backtest(spark: SparkSession, tables_dir: str, cutoff_year: int = 2025) -> DataFrame:
     """The six presets trained on flights before ``cutoff_year`` and tested on each later month."""
     out = output_dir(spark, "time_split_backtest", tables_dir)
@@ -636,6 +653,12 @@ def logreg_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved_models.score_with_models(schedule, ["FLIGHT_ID"], scorers)
 
 
+def prediction_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model column moves an upcoming flight's logistic scores from the average flight's."""
+    schedule = _schedule(spark, tables_dir, SCHEDULE_MODEL_COLUMNS)
+    return saved_models.prediction_reasons(schedule, ["FLIGHT_ID"], read_model_slots(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Streams
 
@@ -662,6 +685,14 @@ def stream_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_confusion(spark, out)
 
 
+def stream_outcome_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's accuracy by flight outcomes that arrive and are corrected after the scores."""
+    folders = [progress_dir(spark, f"stream_outcome_accuracy/{t}", tables_dir, t) for t in ("scored_flights", "flight_records")]
+    out = output_dir(spark, "stream_outcome_accuracy", "\n".join(folders))  # a replaced table of either kind starts anew
+    streams.outcome_stream(spark, *(stream_path(tables_dir, t) for t in ("scored_flights", "flight_records")), out)
+    return streams.read_outcome_accuracy(spark, out)
+
+
 def stream_validate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of rule-breaking deliveries, checked as they stream in."""
     out = progress_dir(spark, "stream_validate_flights", tables_dir, "flight_records")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.schema import FLIGHT_COLUMNS, STRING_COLUMNS, TARGETS
+
 KEY = "FLIGHT_ID"
 VERSION = "INGESTED_AT"
 
@@ -99,6 +101,30 @@ def normalize_code(c: Column) -> Column:
     return F.upper(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
+def clean_code(c: Column) -> Column:
+    """A code in ASCII capitals without surrounding white space; other characters stay."""
+    wide, plain = "".join(map(chr, range(0xFF01, 0xFF5F))), "".join(map(chr, range(0x21, 0x7F)))
+    trimmed = F.btrim(F.translate(c, wide, plain), F.lit(WHITE_SPACE))
+    return F.translate(trimmed, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def model_input(current: DataFrame, airport: str | None = None, threshold: int = 15) -> DataFrame:
+    """Current flights of one airport as the models' input file has them: the 33 flight columns.
+
+    Codes are cleaned, both delay labels derived anew, empty texts made null, and flights left out
+    that lack a model value.  The default airport is the most frequent destination after cleaning.
+    """
+    codes = ("AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+    late = lambda c: F.when(F.col(c) >= threshold, 1).otherwise(0)
+    rows = current.withColumns({**{c: clean_code(F.col(c)) for c in codes}, "DEPARTURE_DELAY_INDEX": late("DEPARTURE_DELAY"),
+                                "ARRIVAL_DELAY_INDEX": late("ARRIVAL_DELAY")})
+    rows = rows.withColumns({c: F.nullif(c, F.lit("")) for c in STRING_COLUMNS}).select(*FLIGHT_COLUMNS)
+    airport = airport or most_frequent_value(rows, "DESTINATION_AIRPORT")
+    needed = {c for t in TARGETS for c in t.formula.terms}
+    return (rows.where((F.col("ORIGIN_AIRPORT") == airport) | (F.col("DESTINATION_AIRPORT") == airport))
+            .dropna(subset=sorted(needed)).where(F.col("CANCELLED").isin(0, 1)))
+
+
 def restrict_to_airport(df: DataFrame, airport: str) -> DataFrame:
     """Flights leaving from or arriving at ``airport`` (surrounding white space and case ignored)."""
     code = normalize_code(F.lit(airport))
@@ -187,3 +213,26 @@ PREVIEW_SQL = """
 SELECT * FROM flight_records ORDER BY FLIGHT_ID, INGESTED_AT LIMIT 50
 """
 
+
+_SQL_SPACE = " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE)
+_SQL_WIDE, _SQL_PLAIN = (" || ".join(f"chr({i})" for i in r) for r in (range(0xFF01, 0xFF5F), range(0x21, 0x7F)))
+
+
+def _clean_sql(column: str) -> str:
+    return (f"nullif(translate(trim(translate({column}, {_SQL_WIDE}, {_SQL_PLAIN}), {_SQL_SPACE}), "
+            f"'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS {column}")
+
+
+MODEL_INPUT_SQL = f"""
+WITH cleaned AS (
+  SELECT * REPLACE ({", ".join(map(_clean_sql, ("AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")))},
+                    nullif(TAIL_NUMBER, '') AS TAIL_NUMBER,
+                    CASE WHEN DEPARTURE_DELAY >= 15 THEN 1 ELSE 0 END AS DEPARTURE_DELAY_INDEX,
+                    CASE WHEN ARRIVAL_DELAY >= 15 THEN 1 ELSE 0 END AS ARRIVAL_DELAY_INDEX)
+  FROM ({CURRENT_FLIGHTS_SQL})),
+airport AS (SELECT DESTINATION_AIRPORT AS code FROM cleaned WHERE DESTINATION_AIRPORT IS NOT NULL
+            GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT {", ".join(FLIGHT_COLUMNS)} FROM cleaned, airport
+WHERE (ORIGIN_AIRPORT = code OR DESTINATION_AIRPORT = code) AND CANCELLED IN (0, 1)
+  AND {" AND ".join(f"{c} IS NOT NULL" for c in sorted({c for t in TARGETS for c in t.formula.terms}))}
+"""

@@ -393,3 +393,21 @@ SELECT m.FLIGHT_ID, m.target, m.algorithm, m.label, m.binarized_prediction,
        f.MONTH, f.AIRLINE, f.ORIGIN_AIRPORT, f.DESTINATION_AIRPORT, f.SCHEDULED_DEPARTURE
 FROM ({MISCLASSIFIED_SQL}) m JOIN ({_CURRENT}) f ON m.FLIGHT_ID = f.FLIGHT_ID
 """
+
+# Logged scores judged by each flight's latest delivered outcome.
+OUTCOME_ACCURACY_SQL = """
+WITH s AS (SELECT DISTINCT ON (FLIGHT_ID, target, algorithm) * FROM scored_flights),
+r AS (SELECT DISTINCT ON (FLIGHT_ID) * FROM flight_records ORDER BY FLIGHT_ID, INGESTED_AT DESC),
+j AS (SELECT s.target, s.algorithm, s.label, s.prediction IS NOT NULL AND o IN (0, 1) AS closed, o,
+             CASE WHEN s.prediction > 0.5 AND NOT isnan(s.prediction) THEN 1 ELSE 0 END AS p,
+             CASE WHEN s.target = 'CANCELLED' THEN 1 ELSE 0 END AS pos
+      FROM (SELECT s.*, CASE s.target WHEN 'CANCELLED' THEN r.CANCELLED WHEN 'DEPARTURE_DELAY_INDEX' THEN r.DEPARTURE_DELAY_INDEX
+                        WHEN 'ARRIVAL_DELAY_INDEX' THEN r.ARRIVAL_DELAY_INDEX END AS o
+            FROM s LEFT JOIN r USING (FLIGHT_ID)) s),
+c AS (SELECT target, algorithm, count(*) AS n_scored, count(*) FILTER (closed IS NOT true) AS n_open,
+             count(*) FILTER (closed AND o = pos AND p = pos) AS tp, count(*) FILTER (closed AND o <> pos AND p = pos) AS fp,
+             count(*) FILTER (closed AND o = pos AND p <> pos) AS fn, count(*) FILTER (closed AND o <> pos AND p <> pos) AS tn,
+             count(*) FILTER (closed AND label <> o) AS n_corrected
+      FROM j GROUP BY 1, 2)
+SELECT *, 100.0 * (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy_pct FROM c
+"""

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from contrail.operators.deliveries import current_flights, restrict_to_airport
 from contrail.operators.evaluate import confusion_matrix, run_report
-from contrail.operators.split import DEFAULT_CUT, DEFAULT_SEED, train_test, usable_rows
+from contrail.operators.split import DEFAULT_CUT, DEFAULT_SEED, train_test, usable_condition, usable_rows
 from contrail.plans.formula import FittedEncoder, FormulaEncoder
 from contrail.plans.models import ModelBundle, fit, score
-from contrail.schema import ALGORITHMS, SCORED_SCHEMA, TARGETS, Target, model_id
+from contrail.schema import ALGORITHMS, FLIGHT_COLUMNS, SCORED_SCHEMA, TARGETS, Target, model_id
+from contrail.sources.csv_files import read_flight_csv
 
 # Every column any of the three formulas reads.
 MODEL_COLUMNS = [
@@ -191,6 +192,21 @@ def comparison_report(runs: dict[str, TargetRun], out_dir: str) -> DataFrame:
     return write_table(union_all(reports).coalesce(1), f"{out_dir}/comparison")
 
 
+def train_from_files(spark: SparkSession, files: str | list[str], out_dir: str) -> DataFrame:
+    """All six presets trained and tested on headed CSV files; their report rows with ``n_usable``.
+
+    The files carry no key, so rows are split by a digest of their file and values: about
+    70 % train, the same ones on every run.
+    """
+    text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FLIGHT_COLUMNS]
+    rows = write_table(read_flight_csv(spark, files).select(
+        F.sha2(F.concat_ws(",", F.input_file_name(), *text), 256).alias("FLIGHT_ID"), *MODEL_COLUMNS), f"{out_dir}/rows")
+    report = comparison_report(run_targets(rows, out_dir), out_dir)
+    usable = rows.agg(*(F.count_if(usable_condition(t)).alias(t.column) for t in TARGETS)).first()
+    n_usable = F.element_at(F.create_map(*(F.lit(v) for t in TARGETS for v in (t.column, usable[t.column]))), F.col("target"))
+    return report.select("target", "algorithm", n_usable.cast("long").alias("n_usable"), *REPORT_COLUMNS[2:])
+
+
 def preset(records: DataFrame, out_dir: str, target: Target, algorithm: str) -> DataFrame:
     """One preset's report row (target, algorithm, cells, n_scored, accuracy)."""
     runs = run_presets(records, out_dir, (target,), (algorithm,))

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.columns import binarize
 from contrail.operators.current_table import merge_current, read_current
 from contrail.operators.evaluate import RUN, accuracy_pct, cell_counts, cells_from_counts, positive_label
 from contrail.operators.validate import broken_rules
 from contrail.plans.saved_models import SlotModel
-from contrail.schema import CSV_LINE_SCHEMA, FLIGHT_SCHEMA, RECORD_SCHEMA, SCHEDULE_SCHEMA, SCORED_SCHEMA
+from contrail.schema import CSV_LINE_SCHEMA, FLIGHT_SCHEMA, RECORD_SCHEMA, SCHEDULE_SCHEMA, SCORED_SCHEMA, TARGETS_BY_COLUMN
 from contrail.session import path_exists
 from contrail.sources.csv_lines import accepted_rows, classify, rejected_lines
 from contrail.streaming.runner import (
@@ -134,6 +135,40 @@ def read_confusion(spark: SparkSession, out_dir: str) -> DataFrame:
                         accuracy_pct(F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")).alias("accuracy_pct"))
 
 
+# -- scores judged by outcomes that arrive later ---------------------------------
+
+SCORE_SCHEMA = T.StructType([
+    T.StructField("score_key", T.StringType()), *[SCORED_SCHEMA[c] for c in ("FLIGHT_ID", *RUN, "label", "prediction", "scored_at")]])
+OUTCOME_SCHEMA = T.StructType([RECORD_SCHEMA[c] for c in ("FLIGHT_ID", "INGESTED_AT", *TARGETS_BY_COLUMN)])
+
+
+def outcome_stream(spark: SparkSession, scores: str, deliveries: str, out_dir: str,
+                   max_files_per_trigger: int | None = None) -> None:
+    """Keep one row per score and the latest outcome of every flight, whichever comes first."""
+    scored = file_stream(spark, scores, SCORED_SCHEMA, max_files_per_trigger)
+    keyed = scored.withColumn("score_key", F.concat_ws("/", "FLIGHT_ID", *RUN)).select(*SCORE_SCHEMA.fieldNames())
+    upsert_stream(keyed, "score_key", "scored_at", f"{out_dir}/scores")
+    landed = file_stream(spark, deliveries, RECORD_SCHEMA, max_files_per_trigger)
+    upsert_stream(landed.select(*OUTCOME_SCHEMA.fieldNames()), "FLIGHT_ID", "INGESTED_AT", f"{out_dir}/outcomes")
+
+
+def read_outcome_accuracy(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Confusion cells per run by the outcomes known now; scores without one are open."""
+    scores = read_current(spark, f"{out_dir}/scores/current", SCORE_SCHEMA)
+    outcomes = read_current(spark, f"{out_dir}/outcomes/current", OUTCOME_SCHEMA)
+    outcome = F.coalesce(*(F.when(F.col("target") == c, F.col(c)) for c in TARGETS_BY_COLUMN)).cast("double")
+    judged = scores.join(outcomes, "FLIGHT_ID", "left").select(
+        *RUN, "label", outcome.alias("outcome"), binarize("prediction").alias("predicted"), positive_label().alias("positive"),
+        F.coalesce(outcome.isin(0.0, 1.0) & F.col("prediction").isNotNull(), F.lit(False)).alias("closed"))
+    true, found = F.col("outcome") == F.col("positive"), F.col("predicted") == F.col("positive")
+    cells = {"tp": true & found, "fp": ~true & found, "fn": true & ~found, "tn": ~true & ~found,
+             "n_corrected": F.col("label") != F.col("outcome")}
+    return judged.groupBy(*RUN).agg(
+        F.count("*").alias("n_scored"), F.count_if(~F.col("closed")).alias("n_open"),
+        *(F.count_if(F.col("closed") & c).alias(n) for n, c in cells.items())).withColumn(
+        "accuracy_pct", accuracy_pct(*map(F.col, ("tp", "fp", "fn", "tn"))))
+
+
 # -- validation with quarantine ------------------------------------------------
 
 def validate_stream(spark: SparkSession, source: str, out_dir: str,
