@@ -474,6 +474,20 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model_id string, n_compared long, auc_saved double, auc_new double, promoted boolean")
 
 
+def recent_delay_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether an airport's delays of the past week improve the departure-delay models.
+
+    Writes ``history`` (``FLIGHT_ID, recent_flights, recent_share``) of every usable flight.
+    """
+    out = output_dir(spark, "recent_delay_trial", tables_dir)
+    records = read_flight_records(spark, tables_dir)
+    current = presets.prepare_current(records, f"{out}/current", ["YEAR", "MONTH", "DAY", *MODEL_COLUMNS])
+    flights = presets.write_table(history.with_recent_delays(split.usable_rows(current, DEPARTURE_DELAY), records), f"{out}/flights")
+    flights.select("FLIGHT_ID", "recent_flights", "recent_share").write.mode("overwrite").parquet(f"{out}/history")
+    return spark.createDataFrame(selection.recent_delay_trial(flights, DEPARTURE_DELAY, out), (
+        "algorithm string, with_history boolean, n_scored long, n_with_history long, mean_recent_share double, roc_auc double"))
+
+
 def time_split_backtest(spark: SparkSession, tables_dir: str, cutoff_year: int = 2025) -> DataFrame:
     """The six presets trained on flights before ``cutoff_year`` and tested on each later month."""
     out = output_dir(spark, "time_split_backtest", tables_dir)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.operators.deliveries import flight_date
+
 ROUTE = ["AIRLINE", "DESTINATION_AIRPORT"]
 COUNTS = ["n_past", "n_cancel_known", "n_cancelled", "n_delay_known", "n_delayed"]
 
@@ -29,6 +31,34 @@ def _changes(records: DataFrame) -> DataFrame:
     return changes.groupBy(*ROUTE, "at").agg(*(total(c).alias(n) for c, n in zip(conditions, COUNTS)))
 
 
+def recent_delays(records: DataFrame, days: int = 7) -> DataFrame:
+    """``(ORIGIN_AIRPORT, day, recent_flights, recent_share)`` as known when each day began (UTC).
+
+    Counts the flights that left an airport in the ``days`` days before, by their latest delivery
+    until then, and gives the share of delayed ones.  A delivery counts on the days between its
+    arrival and the next one's, so no flight is looked up again for each day.
+    """
+    starts = F.unix_date("day").cast("long") * 86_400_000_000
+    versions = records.select("FLIGHT_ID", "INGESTED_AT", "ORIGIN_AIRPORT", "DEPARTURE_DELAY_INDEX", flight_date().alias("_date")) \
+        .dropDuplicates(["FLIGHT_ID", "INGESTED_AT"])
+    following = F.lead("INGESTED_AT").over(Window.partitionBy("FLIGHT_ID").orderBy("INGESTED_AT"))
+    known = (versions.withColumn("_next", following)
+             .where(F.col("ORIGIN_AIRPORT").isNotNull() & F.col("DEPARTURE_DELAY_INDEX").isin(0, 1) & F.col("_date").isNotNull())
+             .withColumn("day", F.explode(F.expr(f"sequence(date_add(_date, 1), date_add(_date, {days}))")))
+             .where((F.unix_micros("INGESTED_AT") < starts) & (F.col("_next").isNull() | (F.unix_micros("_next") >= starts))))
+    return known.groupBy("ORIGIN_AIRPORT", "day").agg(F.count("*").alias("recent_flights"),
+                                                      F.avg("DEPARTURE_DELAY_INDEX").alias("recent_share"))
+
+
+def with_recent_delays(flights: DataFrame, records: DataFrame) -> DataFrame:
+    """``flights`` with ``recent_flights`` and ``recent_share`` of their airport; 0 without any."""
+    recent = recent_delays(records).withColumnsRenamed({"ORIGIN_AIRPORT": "_airport", "day": "_known"})
+    joined = flights.withColumn("_day", flight_date()).join(
+        recent, (F.col("_airport") == F.col("ORIGIN_AIRPORT")) & (F.col("_known") == F.col("_day")), "left")
+    return joined.select(*flights.columns, F.coalesce("recent_flights", F.lit(0)).alias("recent_flights"),
+                         F.coalesce("recent_share", F.lit(0.0)).alias("recent_share"))
+
+
 def carrier_destination_history(schedule: DataFrame, records: DataFrame) -> DataFrame:
     """Each upcoming flight with its carrier's record to its destination when it was published.
 

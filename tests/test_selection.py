@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +101,31 @@ def test_tuning_chooses_one_forest(spark, scratch, n):
     if n:
         saved = ModelBundle.load(spark, f"{scratch}/models/cancellation_forest")
         assert saved.model.getNumTrees == 20
+
+
+def test_recent_delays_as_known_each_morning(spark, tables):
+    records = jobs.read_flight_records(spark, tables["sf0.001"])
+    rows = {(r.FLIGHT_ID, r.at): r for r in records.select(
+        "FLIGHT_ID", F.unix_micros("INGESTED_AT").alias("at"), "ORIGIN_AIRPORT", "DEPARTURE_DELAY_INDEX", "YEAR", "MONTH", "DAY").collect()}
+    got = {(r.ORIGIN_AIRPORT, r.day): (r.recent_flights, r.recent_share) for r in history.recent_delays(records).collect()}
+    hub = max({a for a, _ in got}, key=lambda a: sum(k[0] == a for k in got))
+    seen = 0
+    for offset in range(0, 700, 97):
+        day = date(2024, 1, 3) + timedelta(days=offset)
+        latest = {}
+        for (flight, at), r in sorted(rows.items(), key=lambda x: x[0][1]):
+            if at < (day - date(1970, 1, 1)).days * 86_400_000_000:
+                latest[flight] = r
+        late = [r.DEPARTURE_DELAY_INDEX for r in latest.values() if r.ORIGIN_AIRPORT == hub and r.DEPARTURE_DELAY_INDEX in (0, 1)
+                and 1 <= (day - date(r.YEAR, r.MONTH, r.DAY)).days <= 7]
+        assert got.get((hub, day), (0, None))[0] == len(late)
+        if late:
+            seen += 1
+            assert got[hub, day][1] == pytest.approx(sum(late) / len(late))
+    assert seen > 3
+
+
+def test_trial_with_and_without_recent_delays(spark, tables):
+    rows = {(r.algorithm, r.with_history): r for r in jobs.recent_delay_trial(spark, tables["sf0.001"]).collect()}
+    assert len(rows) == 4 and len({tuple(r)[2:5] for r in rows.values()}) == 1
+    assert all(0 < r.roc_auc < 1 and 0 < r.n_with_history <= r.n_scored for r in rows.values())
