@@ -124,6 +124,7 @@ def first_of_groups(documents: DataFrame, shingle: int = 3, distance: int = 3) -
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
     firsts = _rooted(prints, distance, order).groupBy("root").agg(F.min("first").alias("first"))
     key = lambda doc_id, digest: F.concat_ws(" ", doc_id, digest).alias("_document")
-    return (documents.withColumn("_document", key(F.col("doc_id").cast("long"), _digest()))
+    # Whole rows travel as one column, so none of theirs can clash with the key.
+    return (documents.select(key(F.col("doc_id").cast("long"), _digest()), F.struct(*documents.columns).alias("_row"))
             .join(firsts.select(key(F.col("first.doc_id"), F.col("first.digest"))), "_document", "left_semi")
-            .dropDuplicates(["_document"]).select(*documents.columns))
+            .dropDuplicates(["_document"]).select("_row.*"))

@@ -96,7 +96,7 @@ def trained(documents: DataFrame, labels: DataFrame, categories: Sequence[str])
     known = labels.select(F.col("doc_id").alias("_doc"), *(F.col(c).cast("double").alias(c) for c in categories)).dropna()
     # The sample bounds what is broadcast, so texts are not moved to find labelled ones.
     sample = F.broadcast(known.orderBy(F.xxhash64("_doc"), "_doc").limit(SAMPLE))
-    texts = documents.join(sample, documents["doc_id"] == sample["_doc"]).select("_doc", "text", *categories)
+    texts = documents.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("_doc")).select("_doc", "text", *categories)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

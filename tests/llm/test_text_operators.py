@@ -319,3 +319,12 @@ def test_chain_learns_and_takes_odd_rows(spark):
                                       mixing.mixed_documents, packing.packed, sketches.fingerprinted])
 def test_empty_tables_stay_empty(odd, operator):
     assert operator(odd.limit(0)).count() == 0
+
+
+def test_columns_named_like_those_of_the_operators(spark):
+    rows = table(spark, [(i, prose(i, 50)) for i in range(30)]).withColumns(
+        {c: F.concat(F.lit(c), "doc_id") for c in ("_document", "_row", "_doc", "toxic", "low_quality")})
+    kept = simhash.first_of_groups(rows)
+    assert kept.columns == rows.columns and sorted(map(tuple, kept.collect())) == sorted(map(tuple, rows.collect()))
+    labels = spark.range(30).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"), F.lit(0).alias("low_quality"))
+    assert toxicity.classified(rows, labels, ["low_quality", "toxic"]).count() == 30
