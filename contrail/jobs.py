@@ -14,14 +14,13 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import deliveries, evaluate, history, monitoring, split, validate
 from contrail.operators.current_table import merge_current, read_current
 from contrail.plans import presets, saved_models, scoring, selection
-from contrail.plans.formula import FormulaEncoder, level_counts, slot_table
+from contrail.plans.formula import FormulaEncoder, LevelDictionary, level_counts
 from contrail.plans.models import (
     ModelBundle,
     class1_probability,
@@ -321,19 +320,23 @@ def formula_fit_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presets.union_all(parts)
 
 
+def _dictionary(spark: SparkSession, tables_dir: str, job: str, usable: DataFrame, target: Target) -> LevelDictionary:
+    return LevelDictionary.fit(usable, target.formula, f"{output_dir(spark, job, tables_dir)}/{target.column}")
+
+
 def formula_slot_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feature slot of the three formulas, in slot order."""
     current = _current(spark, tables_dir, MODEL_COLUMNS)
-    encoders = {t.column: FormulaEncoder(t.formula).fit(_usable(current, t)) for t in TARGETS}
-    return slot_table(spark, encoders)
+    return presets.union_all([
+        _dictionary(spark, tables_dir, "formula_slot_names", _usable(current, t), t).slots()
+        .select(F.lit(t.column).alias("target"), "slot", "name") for t in TARGETS])
 
 
 def _encode_job(spark: SparkSession, tables_dir: str, target: Target) -> DataFrame:
-    current = _current(spark, tables_dir, MODEL_COLUMNS)
-    usable = _usable(current, target)
-    encoder = FormulaEncoder(target.formula).fit(usable)
-    vectors = encoder.to_vectors(usable, keep=["FLIGHT_ID"])
-    return vectors.select("FLIGHT_ID", vector_to_array("features").alias("features"), "label")
+    usable = _usable(_current(spark, tables_dir, MODEL_COLUMNS), target)
+    labelled = usable.withColumn("label", F.col(target.column).cast("double"))
+    return (_dictionary(spark, tables_dir, "formula_encode", usable, target)
+            .encode(labelled, ["FLIGHT_ID", "label"]).select("FLIGHT_ID", "features", "label"))
 
 
 def formula_encode_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,9 +357,9 @@ def formula_encode_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 def formula_encode_keep_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upcoming flights encoded with all levels kept; unknown values give zeros."""
     current = _current(spark, tables_dir, MODEL_COLUMNS)
-    encoder = FormulaEncoder(DEPARTURE_DELAY.formula).fit(_usable(current, DEPARTURE_DELAY))
+    levels = _dictionary(spark, tables_dir, "formula_encode_keep_invalid", _usable(current, DEPARTURE_DELAY), DEPARTURE_DELAY)
     schedule = _schedule(spark, tables_dir, list(DEPARTURE_DELAY.formula.terms))
-    return scoring.encode_keep_invalid(encoder, schedule)
+    return levels.encode(schedule, ["FLIGHT_ID"], keep_invalid=True)
 
 
 def unseen_levels_report(spark: SparkSession, tables_dir: str) -> DataFrame:

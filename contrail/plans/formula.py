@@ -7,16 +7,20 @@ term with ``k`` levels takes ``k - 1`` slots.  Numeric terms pass through
 unscaled.  Slots follow term order.
 
 Fitting counts levels with one distributed aggregate over all string terms
-(an unpivot, then ``groupBy(term, level)`` with map-side combining); only the
-level table - bounded by the code vocabulary, not by the row count - comes
-back to the driver, where it becomes the encoder.  Encoding is then a plain
-projection that stays in generated code: no join, no shuffle, no Python.
+(an unpivot, then ``groupBy(term, level)`` with map-side combining).  What becomes
+of the levels depends on who needs them:
+
+* :class:`LevelDictionary` keeps them as a stored table and encodes rows by a join
+  with it, so a column may have any number of levels.
+* :class:`FormulaEncoder` brings them to the driver as part of a model, whose
+  coefficients have the same size, and builds MLlib's own transformers.
 """
 
 from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -24,7 +28,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions.columns import quoted_name, sql_string
 from contrail.schema import TARGETS, Formula
 
 # Binary label metadata: classifiers then always see two classes, even when
@@ -60,22 +63,6 @@ def level_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return ranked.withColumn("dropped", F.col("level_index") == F.max("level_index").over(by_col))
 
 
-def one_hot(column: str, levels: list[str]) -> Column:
-    """``[column == levels[0], column == levels[1], ...]`` as doubles.
-
-    The level-to-position map is a literal; the position is looked up once per
-    row and bound, and the array is built around it.
-    The expression is handed to the JVM as SQL text, parsed once.
-    """
-    if not levels:
-        return F.array().cast(T.ArrayType(T.DoubleType()))
-    pairs = ", ".join(f"{sql_string(v)}, {i}" for i, v in enumerate(levels))
-    index = f"try_element_at(map({pairs}), {quoted_name(column)})"
-    n = len(levels)
-    hot = f"concat(array_repeat(0.0D, i), array(1.0D), array_repeat(0.0D, {n - 1} - i))"
-    return F.expr(f"coalesce(transform(array({index}), i -> {hot})[0], array_repeat(0.0D, {n}))")
-
-
 @dataclass
 class FittedEncoder:
     """A fitted formula: the ordered levels of every string term."""
@@ -98,29 +85,6 @@ class FittedEncoder:
         return len(self.slot_names())
 
     # -- expressions ---------------------------------------------------------
-    def term_arrays(self, keep_all_levels: bool = False) -> list[Column]:
-        """Per term, its slot values as an array of doubles.
-
-        With ``keep_all_levels`` every level (the last included) gets a slot
-        and a null number becomes NaN, for scoring rows that may be unknown.
-        """
-        out: list[Column] = []
-        for term in self.formula.terms:
-            c = F.col(term)
-            if term in self.levels:
-                kept = self.levels[term] if keep_all_levels else self.levels[term][:-1]
-                out.append(one_hot(term, kept))
-            else:
-                num = c.cast("double")
-                out.append(F.array(F.coalesce(num, F.lit(float("nan"))) if keep_all_levels else num))
-        return out
-
-    def features_array(self, keep_all_levels: bool = False) -> Column:
-        """All slots as one ``array<double>`` in slot order."""
-        arrays = self.term_arrays(keep_all_levels)
-        out = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
-        return out.cast(T.ArrayType(T.DoubleType()))
-
     def known_condition(self) -> Column:
         """True when every term is non-null and every string value is a level."""
         cond = F.lit(True)
@@ -229,10 +193,62 @@ class FormulaEncoder:
         return FittedEncoder(self.formula, levels)
 
 
-def slot_table(spark: SparkSession, encoders: dict[str, FittedEncoder]) -> DataFrame:
-    """``(target, slot, name)`` for fitted encoders keyed by target column."""
-    rows = [(t, i, n) for t, enc in encoders.items() for i, n in enumerate(enc.slot_names())]
-    return spark.createDataFrame(rows, "target string, slot int, name string")
+@dataclass(frozen=True)
+class LevelDictionary:
+    """The levels of a formula's string terms as a table, with one row per level.
+
+    Only the number of levels of each term is known to the driver.
+    """
+
+    formula: Formula
+    table: DataFrame
+    sizes: dict[str, int]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, formula: Formula, path: str) -> LevelDictionary:
+        """The levels of ``rows``, written to ``path`` (replacing what is there)."""
+        terms = FormulaEncoder(formula).string_terms(rows)
+        level_counts(rows, terms).write.mode("overwrite").parquet(path)
+        table = rows.sparkSession.read.parquet(path)
+        found = {r["column"]: r["count"] for r in table.groupBy("column").count().collect()}
+        return cls(formula, table, {t: found.get(t, 0) for t in terms})
+
+    def _widths(self, keep_invalid: bool = False) -> dict[str, int]:
+        """Slots of each term; the last level has one only with ``keep_invalid``."""
+        return {t: max(0, self.sizes[t] - (not keep_invalid)) if t in self.sizes else 1 for t in self.formula.terms}
+
+    def slots(self) -> DataFrame:
+        """``(slot, name)`` of every slot."""
+        widths = self._widths()
+        starts = zip(widths, accumulate(widths.values(), initial=0), strict=False)
+        terms = self.table.sparkSession.createDataFrame([(t, n) for t, n in starts if widths[t]], "column string, start int")
+        return terms.join(self.table.where("not dropped"), "column", "left").select(
+            (F.col("start") + F.coalesce("level_index", F.lit(0))).alias("slot"), F.concat_ws("_", "column", "level").alias("name"))
+
+    def encode(self, rows: DataFrame, keep: list[str], keep_invalid: bool = False) -> DataFrame:
+        """``keep`` columns and ``features``, the slot values as ``array<double>``.
+
+        A row with a null or a string that is not a level is left out.  With
+        ``keep_invalid`` it stays: such a string gives zeros for its term and a
+        null number gives NaN.
+        """
+        encoded = rows.select(*dict.fromkeys([*keep, *self.formula.terms]))
+        parts = []
+        for term, width in self._widths(keep_invalid).items():
+            if term in self.sizes:
+                level, at = f"{term}_level", f"{term}_level_index"
+                own = self.table.where(F.col("column") == term).select(F.col("level").alias(level), F.col("level_index").alias(at))
+                encoded = encoded.join(own, F.col(term) == F.col(level), "left" if keep_invalid else "inner")
+                # The level's slot, or ``width`` for a value without one (null counts as greatest).
+                slot = F.least(F.col(at), F.lit(width))
+                fill = lambda value, n: F.array_repeat(F.lit(value), n)
+                parts += [fill(0.0, slot), fill(1.0, (slot < width).cast("int")), fill(0.0, F.greatest(F.lit(0), width - 1 - slot))]
+            else:
+                number = F.col(term).cast("double")
+                if not keep_invalid:
+                    encoded = encoded.where(number.isNotNull())
+                parts.append(F.array(F.coalesce(number, F.lit(float("nan")))))
+        return encoded.select(*keep, F.concat(*parts).alias("features"))
 
 
 # ---------------------------------------------------------------------------

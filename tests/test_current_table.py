@@ -45,13 +45,28 @@ def test_stopped_merge_leaves_the_table_whole(spark, scratch, lost):
     assert content(spark, path) == before
 
 
-def test_only_touched_buckets_are_rewritten(spark, scratch):
+def test_only_touched_buckets_are_rewritten(spark, scratch, monkeypatch):
+    monkeypatch.setattr(current_table, "BUCKET_ROWS", 10)
     path = f"{scratch}/t"
     merge_current(rows(spark, *((k, 1, "a") for k in range(500))), path, "k", "v")
-    old = current_table._manifest(spark, path)[1]
+    old = current_table.manifest(spark, path)
     merge_current(rows(spark, (7, 2, "b")), path, "k", "v")
-    new = current_table._manifest(spark, path)[1]
-    assert sum(old[b] != new[b] for b in old) == 1
+    new = current_table.manifest(spark, path)
+    assert new.buckets == old.buckets == 64
+    assert sum(old.folders[b] != new.folders[b] for b in old.folders) == 1
+
+
+def test_buckets_double_as_the_table_grows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(current_table, "BUCKET_ROWS", 10)
+    path, want, seen = f"{scratch}/t", {}, []
+    for version, keys in enumerate((range(5), range(3, 45), range(40, 300), range(7), [])):
+        merge_current(rows(spark, *((k, version, "x") for k in keys)), path, "k", "v")
+        want |= {k: (k, version, "x") for k in keys}
+        assert content(spark, path) == sorted(want.values())
+        found = current_table.manifest(spark, path)
+        assert sum(found.n_rows.values()) == len(want)
+        seen.append(found.buckets)
+    assert seen == [1, 8, 32, 32, 32]
 
 
 def test_replaced_table_gives_new_results(spark, tables, scratch):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail import jobs
 from contrail.plans import formula
-from contrail.plans.formula import FormulaEncoder
+from contrail.plans.formula import FormulaEncoder, LevelDictionary
 from contrail.schema import Formula
 from tests.oracle import assert_matches
 
@@ -31,11 +31,31 @@ def test_hand_sized_encoding(spark):
     assert got[60] == ([0, 0, 1, 60, 0, 1], 1.0)
 
 
-def test_array_and_vector_paths_agree(spark):
+def test_join_and_vector_paths_agree(spark, scratch):
     enc = FormulaEncoder(SMALL).fit(small_df(spark))
-    both = enc.to_vectors(small_df(spark).withColumn("arr", enc.features_array()), keep=["arr"])
-    for r in both.select("arr", vector_to_array("features").alias("vec")).collect():
-        assert list(r.arr) == list(r.vec)
+    levels = LevelDictionary.fit(small_df(spark), SMALL, f"{scratch}/levels")
+    vectors = enc.to_vectors(small_df(spark), keep=["n"]).select("n", vector_to_array("features"))
+    assert sorted(map(tuple, levels.encode(small_df(spark), ["n"]).collect())) == sorted(map(tuple, vectors.collect()))
+    assert [r.name for r in levels.slots().orderBy("slot").collect()] == enc.slot_names()
+
+
+def test_plan_does_not_grow_with_the_levels(spark, scratch):
+    rows = spark.range(200_000).select(F.lit(1).alias("y"), F.concat(F.lit("v"), "id").alias("a"), F.lit(2).alias("n"), F.lit("one").alias("b"))
+    levels = LevelDictionary.fit(rows, SMALL, f"{scratch}/levels")
+    assert levels.sizes == {"a": 200_000, "b": 1}
+    encoded = levels.encode(rows.limit(20), ["a"])
+    assert len(encoded._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+    # Sums and lengths only: every array has a slot for each level but the last ones, and the number.
+    got = encoded.select(F.size("features"), F.aggregate("features", F.lit(0.0), lambda x, y: x + y)).distinct().collect()
+    assert {n for n, _ in got} == {200_000} and {total for _, total in got} <= {2.0, 3.0}
+
+
+def test_strict_encoding_skips_nulls_and_unknown_values(spark, scratch):
+    levels = LevelDictionary.fit(small_df(spark), SMALL, f"{scratch}/levels")
+    odd = spark.createDataFrame([(1, "WN", 1, "SFO"), (1, "ZZ", 2, "SFO"), (1, None, 3, "SFO"), (1, "WN", None, "SFO")], small_df(spark).schema)
+    assert [list(r.features) for r in levels.encode(odd, []).collect()] == [[1, 0, 0, 1, 1, 0]]
+    nothing = LevelDictionary.fit(small_df(spark).limit(0), SMALL, f"{scratch}/none")
+    assert [r.name for r in nothing.slots().collect()] == ["n"] and nothing.encode(odd, []).count() == 0
 
 
 def test_ties_by_code_point_and_exact_text(spark):
@@ -46,11 +66,10 @@ def test_ties_by_code_point_and_exact_text(spark):
     assert enc.slot_names()[:4] == ["a_B", "a_B ", "a_a", "a_b"]
 
 
-def test_keep_invalid_gives_zeros_and_nan(spark):
-    enc = FormulaEncoder(SMALL).fit(small_df(spark))
+def test_keep_invalid_gives_zeros_and_nan(spark, scratch):
+    levels = LevelDictionary.fit(small_df(spark), SMALL, f"{scratch}/levels")
     rows = spark.createDataFrame([(1, "ZZ", None, "SFO"), (2, None, 5, "DEN")], "FLIGHT_ID int, a string, n int, b string")
-    got = {r.FLIGHT_ID: list(r.features) for r in
-           rows.select("FLIGHT_ID", enc.features_array(keep_all_levels=True).alias("features")).collect()}
+    got = {r.FLIGHT_ID: list(r.features) for r in levels.encode(rows, ["FLIGHT_ID"], keep_invalid=True).collect()}
     assert got[1][:4] == [0, 0, 0, 0] and got[1][4] != got[1][4] and got[1][5:] == [1, 0, 0]
     assert got[2] == [0, 0, 0, 0, 5, 0, 0, 1]
 

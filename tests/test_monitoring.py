@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from contrail import jobs
 from contrail.operators import deliveries, evaluate, monitoring
 from contrail.plans import scoring
-from contrail.plans.formula import FormulaEncoder
+from contrail.plans.formula import FormulaEncoder, LevelDictionary
 from contrail.plans.presets import run_targets
-from contrail.plans.scoring import encode_keep_invalid
 from contrail.schema import DEPARTURE_DELAY, Formula
 
 SCORES = "target string, algorithm string, label double, probability array<double>, prediction double"
@@ -102,10 +101,10 @@ def test_encoder_takes_more_than_a_hundred_thousand_levels(spark):
     assert encoder.to_vectors(rows.limit(10), keep=["FLIGHT_ID"]).count() == 10
 
 
-def test_unknown_values_encode_to_zeros(spark):
+def test_unknown_values_encode_to_zeros(spark, scratch):
     rows = spark.createDataFrame([(1, "a", 2), (2, "b", 3), (3, None, None), (4, "z", 1)], "FLIGHT_ID long, A string, n int")
-    encoder = FormulaEncoder(Formula("n", ("A", "n"))).fit(rows.where("A < 'c'"))
-    got = {r.FLIGHT_ID: [str(x) for x in r.features] for r in encode_keep_invalid(encoder, rows).collect()}
+    levels = LevelDictionary.fit(rows.where("A < 'c'"), Formula("n", ("A", "n")), f"{scratch}/levels")
+    got = {r.FLIGHT_ID: [str(x) for x in r.features] for r in levels.encode(rows, ["FLIGHT_ID"], keep_invalid=True).collect()}
     assert got == {1: ["1.0", "0.0", "2.0"], 2: ["0.0", "1.0", "3.0"], 3: ["0.0", "0.0", "nan"], 4: ["0.0", "0.0", "1.0"]}
 
 
