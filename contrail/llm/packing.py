@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+#: White space that is too long for the pattern, whose search would run out of stack.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}+")
 #: The id that ends each document.
 END = 1
-#: Pieces that wait to be packed; a task holds no more of its texts than these.
+#: Pieces that wait to be packed, more only while they don't fill a sequence; a task
+#: holds no more of its texts than these.
 WAITING = 512
 
 
@@ -29,12 +33,13 @@ WAITING = 512
 class Limits:
     """What one sequence may hold at most.
 
-    In documents every id bears loss, so by default ``loss_tokens`` equals ``tokens``
-    and never acts.  Instruction data with prompts needs a lower ``loss_tokens``.
+    By default only ``tokens`` acts, as suits documents: every id bears loss, and
+    closing a sequence after some number of short texts would leave it half empty.
+    Instruction data with prompts needs lower ``segments`` and ``loss_tokens``.
     """
 
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -61,21 +66,25 @@ class Waiting:
 
     def __init__(self, limits: Limits) -> None:
         self.limit = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=float)
-        self.pieces: list[Piece | None] = [None] * WAITING
-        self.needs = np.full((WAITING, 3), np.inf)
-        self.free = list(range(WAITING))
+        self.pieces: list[Piece] = []
+        self.needs = np.empty((max(WAITING, limits.tokens) + 1, 3))
+        self.tokens = 0
 
     def put(self, piece: Piece) -> None:
-        at = self.free.pop()
-        self.pieces[at], self.needs[at] = piece, (len(piece.ids), 1, piece.loss())
+        self.needs[len(self.pieces)] = len(piece.ids), 1, piece.loss()
+        self.pieces.append(piece)
+        self.tokens += len(piece.ids)
 
     def take(self, at: int) -> Piece:
-        piece, self.pieces[at], self.needs[at] = self.pieces[at], None, np.inf
-        self.free.append(at)
+        """Takes out a piece; the last one moves to its place."""
+        piece, self.pieces[at] = self.pieces[at], self.pieces[-1]
+        self.needs[at] = self.needs[len(self.pieces) - 1]
+        self.pieces.pop()
+        self.tokens -= len(piece.ids)
         return piece
 
-    def tokens(self) -> int:
-        return sum(len(p.ids) for p in self.pieces if p)
+    def ready(self) -> bool:
+        return len(self.pieces) >= WAITING and self.tokens >= self.limit[0]
 
     def fill(self, size: int) -> list[Piece]:
         """Takes the pieces of one sequence of ``size`` tokens.
@@ -86,14 +95,15 @@ class Waiting:
         """
         left = np.array([size, *self.limit[1:]])
         taken: list[Piece] = []
-        while left.min() >= 1 and len(self.free) < WAITING:
-            fits = np.flatnonzero((self.needs <= left).all(axis=1))
+        while left.min() >= 1 and self.pieces:
+            needs = self.needs[:len(self.pieces)]
+            fits = np.flatnonzero((needs <= left).all(axis=1))
             if len(fits):
-                best = int(fits[np.argmax(self.needs[fits] @ (left / self.limit**2))])
-                left = left - self.needs[best]
+                best = int(fits[np.argmax(needs[fits] @ (left / self.limit**2))])
+                left = left - needs[best]
                 taken.append(self.take(best))
                 continue
-            piece = self.take(int(np.argmax(np.where(np.isinf(self.needs[:, 0]), -1, self.needs[:, 0]))))
+            piece = self.take(int(np.argmax(needs[:, 0])))
             before_loss = max(0, piece.loss_from - piece.start)
             part, rest = piece.cut(int(min(left[0], before_loss + left[2])))
             taken.append(part)
@@ -116,12 +126,10 @@ def sequences(pieces: Iterator[Piece], limits: Limits) -> Iterator[list[Piece]]:
                 yield [part]
                 continue
             waiting.put(part)
-            if not waiting.free:
+            while waiting.ready():
                 yield waiting.fill(limits.tokens)
-                while not waiting.free:  # a cut piece has taken the place again
-                    yield waiting.fill(limits.tokens)
-    while total := waiting.tokens():
-        yield waiting.fill(min(limits.tokens, 1 << total.bit_length() - 1))
+    while waiting.tokens:
+        yield waiting.fill(min(limits.tokens, 1 << waiting.tokens.bit_length() - 1))
 
 
 def vocabulary(folder: str | None = None) -> bytes:
@@ -129,9 +137,30 @@ def vocabulary(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
 
 
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL)
+class Encoder:
+    """Token ids of texts by the byte-level vocabulary."""
+
+    def __init__(self, ranks: bytes) -> None:
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        make = lambda pattern: tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=merges, special_tokens=SPECIAL)
+        self.by_pattern, self.unsplit = make(PATTERN), make(r"[\s\S]+")
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a text of any length.
+
+        The pattern leaves the last of several white spaces to the word after them
+        and takes the others as one, so long white space can be encoded by itself.
+        """
+        parts, done = [], 0
+        for space in LONG_SPACE.finditer(text):
+            ends = space.end() == len(text) or text.startswith(tuple(SPECIAL), space.end())
+            end = space.end() if ends else space.end() - 1
+            parts += [self._part(text[done:space.start()]), self.unsplit.encode_to_numpy(text[space.start():end])]
+            done = end
+        return np.concatenate([*parts, self._part(text[done:])])
+
+    def _part(self, text: str) -> np.ndarray:
+        return self.by_pattern.encode_to_numpy(text, allowed_special="all")
 
 
 def packed(documents: DataFrame, tokenizer_dir: str | None = None, limits: Limits = Limits(),
@@ -160,12 +189,12 @@ def packed(documents: DataFrame, tokenizer_dir: str | None = None, limits: Limit
         return pa.RecordBatch.from_arrays(columns, [*names, *["ids"] * ids])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(ranks.value)
+        encoder = Encoder(ranks.value)
 
         def pieces() -> Iterator[Piece]:
             for rows in batches:
                 for doc_id, body, before in zip(*rows.columns, strict=True):
-                    head, rest = (encoding.encode_to_numpy(t.as_py(), allowed_special="all") for t in (before, body))
+                    head, rest = (encoder.ids(t.as_py()) for t in (before, body))
                     run = np.concatenate([head, rest, [END]]).astype("<u4")
                     yield Piece(doc_id.as_py(), 0, run, len(head), len(run))
 

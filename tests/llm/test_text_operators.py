@@ -180,7 +180,7 @@ def test_very_long_words_and_numbers_are_read_once():
 
 def test_packing_is_a_round_trip(spark, odd, tmp_path):
     limits = packing.Limits(tokens=256, segments=3, loss_tokens=200)
-    encoding = packing.encoder(packing.vocabulary())
+    encoder = packing.Encoder(packing.vocabulary())
     for cut in (packing.Limits(), limits):
         pieces = packing.packed(odd.withColumn("ask", F.lit("a question")), limits=cut, prompt="ask" if cut is limits else None).collect()
         by_doc, by_sequence = defaultdict(list), defaultdict(list)
@@ -191,7 +191,7 @@ def test_packing_is_a_round_trip(spark, odd, tmp_path):
         for i, text in ODD:
             if i != 7:
                 ids = [t for p in sorted(by_doc[i], key=lambda p: p.start) for t in p.ids]
-                assert ids == encoding.encode("a question" if cut is limits else "") + encoding.encode(text or "") + [packing.END]
+                assert ids == [*encoder.ids("a question" if cut is limits else ""), *encoder.ids(text or ""), packing.END]
         for parts in by_sequence.values():
             parts.sort(key=lambda p: p.offset)
             assert [p.offset for p in parts] == [sum(q.length for q in parts[:k]) for k in range(len(parts))]
@@ -204,9 +204,22 @@ def test_tokens_equal_the_reference_tokenizer():
     import os
 
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoding = packing.encoder(packing.vocabulary())
-    for text in ["", "a  b\n\n c's", "é\xa0ß ü x 𝒳 12345 <|endoftext|> x", prose(4, 200)]:
-        assert encoding.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
+    encoder = packing.Encoder(packing.vocabulary())
+    gap = " \n\u2003" * 4_000
+    for text in [gap, f"a{gap}", f"{gap}b{gap} c\x1c{gap}\n!", f"{gap}<|endoftext|>{gap}d", " " * 2_000_000 + "e",
+                 "", "a  b\n\n c's", "é\xa0ß ü x 𝒳 12345 <|endoftext|> x", prose(4, 200)]:
+        assert encoder.ids(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("words", [0, 1, 5, 700])
+def test_packing_pads_little(spark, words):
+    """Also texts so short that hundreds of them make up a sequence."""
+    texts = spark.range(0, 20_000 // (1 + words // 50), 1, 2).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.lit(words) + F.col("id") % (words + 1)).cast("int")).alias("text"))
+    used = packing.packed(texts, ids=False).groupBy("sequence_id").agg(F.sum("length").alias("n")).toPandas()["n"]
+    assert used.max() <= 2048
+    padding = sum(2048 - n for n in used if n & (n - 1))
+    assert padding < 0.02 * used.sum()
 
 
 def test_chat_events_fold_and_round_trip(spark):
