@@ -21,8 +21,8 @@ WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 #: Relative width of a sketch's buckets, and what is added so that zero has one.
 STEP, ZERO = 0.02, 0.001
-#: A group with fewer texts uses its language's sketch, then the corpus's.
-LEAST_TEXTS = 200
+#: How many texts of its own a group needs to count as much as what surrounds it.
+WEIGHT = 20
 #: How many quartile distances beyond the quartiles a text may lie.
 FENCE = 4.0
 #: Per measure the least quartile distance, so that a source of uniform texts
@@ -112,9 +112,10 @@ def sketches(texts: DataFrame) -> DataFrame:
 def fences(counts: DataFrame) -> DataFrame:
     """``(lang, source, low, high)`` with the bounds of each measure by name.
 
-    Bounds lie ``FENCE`` quartile distances outside the quartiles.  A group with
-    fewer than ``LEAST_TEXTS`` texts takes the merged sketch of its language, and
-    a language with fewer that of the corpus.
+    Bounds lie ``FENCE`` quartile distances outside the quartiles.  A language's
+    are averaged with those of the corpus and a source's with the result, where n
+    texts of its own weigh n to ``WEIGHT``: a small group follows the others and a
+    large one itself, without a size at which its bounds jump.
     """
     levels = (["lang", "source"], ["lang"], [])
 
@@ -134,9 +135,16 @@ def fences(counts: DataFrame) -> DataFrame:
 
     own, by_lang, whole = map(bounds, levels)
     lang = by_lang.withColumnRenamed("lang", "_lang")
+
+    def blended(own: str, texts: str, around: Column) -> Column:
+        share = F.col(texts) / (F.col(texts) + WEIGHT)
+        mean = lambda x, y: share * x + (1 - share) * y
+        return F.transform_values(own, lambda m, at: F.struct(
+            *(mean(at[side], around[m][side]).alias(side) for side in ("low", "high"))))
+
     return (own.join(lang, own["lang"].eqNullSafe(lang["_lang"]), "left").join(F.broadcast(whole))
-            .select("lang", "source", F.when(F.col("texts2") >= LEAST_TEXTS, F.col("fence2"))
-                    .when(F.col("texts1") >= LEAST_TEXTS, F.col("fence1")).otherwise(F.col("fence0")).alias("fence")))
+            .withColumn("fence", blended("fence1", "texts1", F.col("fence0")))
+            .select("lang", "source", blended("fence2", "texts2", F.col("fence")).alias("fence")))
 
 
 def judged(texts: DataFrame, bounds: DataFrame) -> DataFrame:

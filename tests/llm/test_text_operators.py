@@ -54,6 +54,34 @@ def test_measures_equal_a_plain_count(odd):
             len(words), sum(map(len, words)), sum(text.count(c) for c in quality.SYMBOLS), len(lines) - len(set(lines)), len(covered))
 
 
+def test_quality_bounds_equal_a_plain_computation(spark):
+    """Groups of 1 to 400 texts, one without a language and one without a source."""
+    pick = random.Random(5)
+    groups = {("en", "big"): 400, ("en", "few"): 7, ("de", "one"): 1, (None, "big"): 30, ("en", None): 60}
+    rows = [(lang, source, 100, pick.randint(300, 300 + 50 * n), pick.randint(0, n), 0, 0, 0)
+            for (lang, source), n in groups.items() for _ in range(n)]
+    texts = spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, "
+                                        "n_dup_lines long, n_repeat_words long, n_capitals long")
+
+    def sides(chosen, floor):
+        values = sorted(chosen)
+        q1, q3 = (values[-int(-q * len(values) // 1) - 1] for q in (0.25, 0.75))
+        reach = quality.FENCE * max(q3 - q1, floor)
+        return np.array([q1 - reach, q3 + reach]), len(values) / (len(values) + quality.WEIGHT)
+
+    found = {(r.lang, r.source): r.fence for r in quality.fences(quality.sketches(texts)).collect()}
+    assert found.keys() == groups.keys()
+    for (lang, source), fence in found.items():
+        for measure, column in (("word_length", 3), ("symbol_rate", 4)):
+            floor = quality.MEASURES[measure]
+            own, share = sides([r[column] / 100 for r in rows if r[:2] == (lang, source)], floor)
+            near, near_share = sides([r[column] / 100 for r in rows if r[0] == lang], floor)
+            whole, _ = sides([r[column] / 100 for r in rows], floor)
+            want = share * own + (1 - share) * (near_share * near + (1 - near_share) * whole)
+            # A sketch gives each quartile within its step.
+            assert np.abs(want - [fence[measure].low, fence[measure].high]).max() <= 0.1 * np.abs(want).max() + 0.01
+
+
 def test_quality_thresholds_follow_the_source(spark):
     plain = [(i, prose(i, 80)) for i in range(300)]
     marked = [(1000 + i, " ".join(w + "#" for w in prose(i, 80).split())) for i in range(300)]
