@@ -24,6 +24,8 @@ from contrail.llm.common import let, settled, words
 SEED = 17
 #: Words of a block and of an output shard, about.
 BLOCK_WORDS, SHARD_WORDS = 20_000, 4_000_000
+#: Levels of the splitting tree after which its nodes are spread over all tasks again.
+SPREAD_LEVELS = 6
 #: What tells documents apart; rows equal in all of it are copies.
 KEY = ("doc_id", "source", "size", "text_hash")
 
@@ -77,7 +79,7 @@ def running_start(rows: DataFrame, group: list[str], order: str, amount: str) ->
            .select(*group, "_one", before(group, ["_one"]).alias("_base")))
     two = (two.withColumn("_within", before([*group, "_one"], ["_two"])).join(one, [*group, "_one"])
            .select(*group, "_one", "_two", (F.col("_base") + F.col("_within")).alias("_base")))
-    ties = [c for c in ("doc_id", "size") if c in rows.columns]
+    ties = [c for c in ("doc_id", "size", "shard") if c in rows.columns]
     return (rows.withColumn("_sum", F.col(amount))
             .withColumn("_within", before([*group, "_one", "_two"], [order, *ties]))
             .join(two, [*group, "_one", "_two"]).withColumn("start", F.col("_base") + F.col("_within"))
@@ -139,7 +141,10 @@ def split_quotas(quotas: DataFrame, shards: int) -> DataFrame:
         each = F.transform(counts, lambda n, i: F.struct(n.alias("n"), i.alias("i")))
         return let(total(counts), lambda t: F.aggregate(each, start(t), draw)["taken"])
 
-    for _ in range(ceil(log2(shards)) if shards > 1 else 0):
+    tasks = quotas.sparkSession.sparkContext.defaultParallelism
+    for level in range(ceil(log2(shards)) if shards > 1 else 0):
+        if level and level % SPREAD_LEVELS == 0:
+            nodes = nodes.repartition(tasks, "first")
         half = F.floor(F.col("width") / 2).cast("int")
         children = let(left(F.col("counts"), F.col("first"), F.col("width")), lambda taken: F.array(
             F.struct(taken.alias("counts"), F.col("first").alias("first"), half.alias("width")),
@@ -179,10 +184,8 @@ def mixed(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3)
               .withColumn("_order", F.xxhash64(F.lit(SEED), "source_no", "pass", "block")).withColumn("_one_block", F.lit(1)))
     total = pieces.agg(F.sum("taken")).first()[0] or 0
     cells = split_quotas(blocks.groupBy("source_no").agg(F.count("*").alias("blocks")), max(1, ceil(total / SHARD_WORDS)))
-    upto = Window.partitionBy("source_no").orderBy("shard")
-    last = F.sum("blocks").over(upto)
-    places = (cells.where("blocks > 0").withColumn("last", last)
-              .select("source_no", "shard", F.explode(F.sequence(F.col("last") - F.col("blocks"), F.col("last") - 1)).alias("start")))
+    cells = running_start(cells.where("blocks > 0").withColumn("_order", F.xxhash64(F.lit(SEED), "shard")), ["source_no"], "_order", "blocks")
+    places = cells.select("source_no", "shard", F.explode(F.sequence("start", F.col("start") + F.col("blocks") - 1)).alias("start"))
     dealt = (running_start(blocks, ["source_no"], "_order", "_one_block").join(places, ["source_no", "start"])
              .select("source_no", "pass", "block", "shard"))
     return (pieces.join(dealt, ["source_no", "pass", "block"], "left")

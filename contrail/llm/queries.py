@@ -40,15 +40,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mix takes of every document."""
+    """How many words the mix takes of every document, and into which output shards."""
     documents = mixing.keyed(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
     taken = mixing.mixed(documents.select(*mixing.KEY)).groupBy(*mixing.KEY, "copies", "source_size", "target").agg(
-        F.coalesce(F.sum("taken"), F.lit(0)).alias("taken"))
+        # Words count once they have a shard.
+        F.coalesce(F.sum(F.when(F.col("shard").isNotNull(), F.col("taken"))), F.lit(0)).alias("taken"),
+        F.array_sort(F.collect_set("shard")).alias("shards"))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
         "doc_id", "size", "source_size", "target",
         # Equal rows share their words; the first ones take the remainder.
         (F.floor(F.col("taken") / F.col("copies")) + (F.col("_copy") <= F.col("taken") % F.col("copies")).cast("long")).alias("taken"),
-        "source")
+        "source", "shards")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,7 +161,41 @@ def test_mix_meets_targets_and_loses_no_word(spark, odd):
     assert mixing.mixed_documents(odd).count() > 0
 
 
-def test_quotas_are_split_exactly(spark):
+def plain_targets(sizes, weights, most):
+    """Shares by weight; sources over their bound get it and the others share again."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    targets, rest = {}, sum(sizes.values())
+    while weight:
+        level = rest / sum(weight.values())
+        over = [s for s in weight if level * weight[s] > most * sizes[s]]
+        for s in over or list(weight):
+            targets[s] = min(most * sizes[s], level * weight.pop(s))
+            rest -= targets[s]
+    return targets
+
+
+def test_every_block_of_the_mix_lies_in_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 300)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 3_000)
+    rows = table(spark, [(i, prose(i, 20 + i % 90)) for i in range(700)], ["s", "s", "s", "s", "s", "s", "tiny", "u", None])
+    taken = [r for r in mixing.mixed(mixing.keyed(rows).select(*mixing.KEY)).collect() if r.taken]
+    sizes, words, shards = {}, Counter(), defaultdict(Counter)
+    for r in taken:
+        sizes[r.source] = r.source_size
+        if r.shard is not None:
+            words[r.source] += r.taken
+            shards[r.shard][r.source] += r.taken
+    for source, target in plain_targets(sizes, (5, 2, 1), 3).items():
+        assert words[source] == pytest.approx(target, abs=0.5)
+    whole = sum(words.values())
+    assert sorted(shards) == list(range(-(-whole // 3_000)))
+    # Shards have equally many blocks, whose lengths differ by less than two documents.
+    assert all(0.6 < sum(s.values()) * len(shards) / whole < 1.5 for s in shards.values())
+    assert all(s["s"] for s in shards.values())
+
+
+def test_quotas_are_split_exactly(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SPREAD_LEVELS", 2)
     quotas = spark.createDataFrame([(0, 1000), (1, 37), (2, 0), (3, 1)], "source_no int, blocks long")
     cells = mixing.split_quotas(quotas, 13).collect()
     for source, blocks in ((0, 1000), (1, 37), (2, 0), (3, 1)):
