@@ -10,6 +10,7 @@ The sketch of two texts together is the union of their sketches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SHINGLE = 5
 #: The share of all shingle hashes that a sketch keeps.
@@ -75,3 +77,31 @@ def fingerprinted(documents: DataFrame) -> DataFrame:
 
     return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(compute, "doc_id long, fingerprint string"))
+
+
+def compared(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``rows`` with sketches of the column ``text`` and how near the ``others`` are to it.
+
+    Adds ``fingerprint`` and, for each other column of texts, ``<name>_fingerprint``
+    and ``near_<name>`` (0 to 1, see :func:`containment`), replacing columns with
+    these names.  The compared texts themselves are left out.  A null text counts as
+    empty.  A text that the next row has again is sketched once.
+    """
+    added = ["fingerprint", *(f"{o}_fingerprint" for o in others), *(f"near_{o}" for o in others)]
+    texts = [text, *others]
+    kept = [c for c in rows.columns if c not in {*texts, *added}]
+    schema = T.StructType([*(rows.schema[c] for c in kept), *(
+        T.StructField(n, T.DoubleType() if n.startswith("near_") else T.StringType()) for n in added)])
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(maxsize=len(texts))(sketch)
+        for batch in batches:
+            found = []
+            for values in zip(*(batch.column(t) for t in texts), strict=True):
+                own, *rest = [known(v.as_py()) for v in values]
+                found.append((*map(to_text, (own, *rest)), *(containment(own, r) for r in rest)))
+            columns = list(zip(*found, strict=True)) or [()] * len(added)
+            arrays = [pa.array(c, pa.float64() if n.startswith("near_") else pa.string()) for n, c in zip(added, columns, strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *arrays], [*kept, *added])
+
+    return rows.select(*kept, *(F.col(t).cast("string") for t in texts)).mapInArrow(compute, schema)
