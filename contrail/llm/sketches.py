@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import repeat
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +26,35 @@ SHINGLE = 5
 SHARE = 1 / 2
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    """The 32-bit hashes of all five-word shingles, in order; fewer words are one shingle."""
+    if not words:
+        return np.empty(0, dtype="<u4")
+    grams = zip(*(words[i:] for i in range(SHINGLE)), strict=False) if len(words) >= SHINGLE else [words]
+    return np.fromiter(map(xxhash.xxh32_intdigest, map(b" ".join, grams), repeat(0)), dtype="<u4")
+
+
+def _below(hashes: np.ndarray) -> np.ndarray:
+    kept = np.unique(hashes[hashes < SHARE * 2**32])
+    return kept if len(kept) or not len(hashes) else hashes.min(keepdims=True)
+
+
 def sketch(text: str | None) -> np.ndarray:
     """The sorted 32-bit hashes of a text's five-word shingles below the threshold.
 
     The smallest hash is always kept, so only a text without words has an empty
     sketch.  A text of fewer than five words is one shingle.
     """
-    found = (text or "").encode("utf-8").split()
-    if not found:
-        return np.empty(0, dtype="<u4")
-    grams = zip(*(found[i:] for i in range(SHINGLE)), strict=False) if len(found) >= SHINGLE else [found]
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(b" ".join, grams), repeat(0)), dtype="<u4")
-    kept = np.unique(hashes[hashes < SHARE * 2**32])
-    return kept if len(kept) else hashes.min(keepdims=True)
+    return _below(_hashes((text or "").encode("utf-8").split()))
+
+
+def _hashes_after(words: list[bytes], other: list[bytes], hashes: np.ndarray) -> np.ndarray:
+    """The hashes of ``words``, those of a beginning shared with ``other`` taken from its ``hashes``."""
+    same = [*map(eq, words, other), False].index(False)
+    if same < SHINGLE:
+        return _hashes(words)
+    known = hashes[:same - SHINGLE + 1]
+    return known if same == len(words) else np.append(known, _hashes(words[len(known):]))
 
 
 def merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -85,7 +102,8 @@ def compared(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
     Adds ``fingerprint`` and, for each other column of texts, ``<name>_fingerprint``
     and ``near_<name>`` (0 to 1, see :func:`containment`), replacing columns with
     these names.  The compared texts themselves are left out.  A null text counts as
-    empty.  A text that the next row has again is sketched once.
+    empty.  A text that the next row has again is sketched once, and so is a beginning that
+    a text shares with the one before.
     """
     added = ["fingerprint", *(f"{o}_fingerprint" for o in others), *(f"near_{o}" for o in others)]
     texts = [text, *others]
@@ -94,7 +112,14 @@ def compared(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
         T.StructField(n, T.DoubleType() if n.startswith("near_") else T.StringType()) for n in added)])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = lru_cache(maxsize=len(texts))(sketch)
+        last: list = [[], _hashes([])]  # words and hashes of the text sketched before
+
+        @lru_cache(maxsize=len(texts))
+        def known(text: str | None) -> np.ndarray:
+            words = (text or "").encode("utf-8").split()
+            last[:] = words, _hashes_after(words, *last)
+            return _below(last[1])
+
         for batch in batches:
             found = []
             for values in zip(*(batch.column(t) for t in texts), strict=True):

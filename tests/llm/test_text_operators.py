@@ -403,3 +403,13 @@ def test_columns_named_like_those_of_the_operators(spark):
     assert kept.columns == rows.columns and sorted(map(tuple, kept.collect())) == sorted(map(tuple, rows.collect()))
     labels = spark.range(30).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"), F.lit(0).alias("low_quality"))
     assert toxicity.classified(rows, labels, ["low_quality", "toxic"]).count() == 30
+
+
+def test_a_shared_beginning_is_hashed_once(monkeypatch):
+    words = [b"w%d" % i for i in range(100)]
+    known, hashed = sketches._hashes(words), []
+    whole = sketches._hashes
+    monkeypatch.setattr(sketches, "_hashes", lambda w: hashed.append(len(w)) or whole(w))
+    for other in (words[:75] + [b"x"] * 25, words[:50], words + [b"x"], words[:3], [], [b"x"] * 9):
+        assert sketches._hashes_after(other, words, known).tolist() == whole(other).tolist()
+    assert hashed == [29, 5, 3, 0, 9]
