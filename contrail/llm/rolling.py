@@ -17,7 +17,7 @@ import pyarrow as pa
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 #: Bytes of text that are hashed together; a text is only cut at a break.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 WORD, BLANK, BREAK = 0, 1, 2
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -186,3 +187,14 @@ def test_scores_of_odd_documents(spark):
     got = {r.doc_id: r.score for r in trusted.scored(documents, documents.where("doc_id < 20").select("doc_id"), documents["doc_id"] >= 20).collect()}
     assert len(got) == 65 and all(0 <= s <= 1 for s in got.values())
     assert min(got[i] for i in range(40)) > max(got[i] for i in range(40, 60))
+
+
+def test_words_are_hashed_in_little_memory():
+    text = pa.array([b" ".join(b"word%d" % i for i in range(10_000))] * 40, pa.binary())
+    rolling._powers.cache_clear()
+    tracemalloc.start()
+    for words in rolling.split_words(text, phrases.TABLE):
+        phrases._exact_numbers(words, words.hashes())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 95_000_000
