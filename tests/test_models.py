@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from contrail import jobs
 from contrail.operators.split import usable_rows
 from contrail.plans import presets, saved_models
-from contrail.plans.formula import FormulaEncoder
+from contrail.plans.formula import FittedEncoder, FormulaEncoder
 from contrail.plans.models import ModelBundle, fit, forest_node_data, score
-from contrail.schema import DEPARTURE_DELAY, TARGETS
+from contrail.schema import DEPARTURE_DELAY, TARGETS, Formula
 from contrail.sources.tables import read_flight_records, read_model_slots, read_scheduled_flights
 
 
@@ -183,3 +183,12 @@ def test_an_unfinished_save_leaves_the_earlier_model(spark, trained, scratch):
     ModelBundle("forest", trained["encoder"], None).save(spark, path)
     assert ModelBundle.load(spark, path).model is None
     assert ModelBundle.load(spark, f"{scratch}/nothing") is None
+
+
+def test_training_vectors_are_on_disk_in_partitions_of_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(presets, "PARTITION_ROWS", 2)
+    rows = spark.range(200).selectExpr("id AS FLIGHT_ID", "id % 2 AS CANCELLED", "id AS DISTANCE")
+    train = presets.training_vectors(FittedEncoder(Formula("CANCELLED", ("DISTANCE",))), rows)
+    assert train.rdd.getNumPartitions() == 100
+    assert train.storageLevel.useDisk and not train.storageLevel.useMemory
+    train.unpersist()
