@@ -104,3 +104,18 @@ def test_vector_width_is_slot_count(spark, tables):
     widths = {r[0] for r in df.select(F.size("features")).distinct().collect()}
     n = jobs.formula_slot_names(spark, tables["sf0.001"]).where("target = 'DEPARTURE_DELAY_INDEX'").count()
     assert widths == {n}
+
+
+def test_encoding_finds_the_current_deliveries_once(spark, tables):
+    files = jobs.formula_encode_cancellation(spark, tables["sf0.001"]).inputFiles()
+    assert files and not any("flight_records" in f for f in files)
+
+
+def test_arrays_of_terms_with_one_level_and_of_unknown_values(spark, scratch):
+    schema = "k int, a string, b string, n int"
+    rows = spark.createDataFrame([(1, "x", "p", 7), (2, "x", "q", 0), (3, "x", "q", -1)], schema)
+    levels = LevelDictionary.fit(rows, Formula("k", ("a", "n", "b")), f"{scratch}/levels")
+    assert {r.k: r.features for r in levels.encode(rows, ["k"]).collect()} == {1: [7, 0], 2: [0, 1], 3: [-1, 1]}
+    odd = spark.createDataFrame([(4, "y", "p", 5), (5, None, None, 6)], schema)
+    assert levels.encode(odd, ["k"]).count() == 0
+    assert {r.k: r.features for r in levels.encode(odd, ["k"], keep_invalid=True).collect()} == {4: [0, 5, 0, 1], 5: [0, 6, 0, 0]}
