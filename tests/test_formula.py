@@ -119,3 +119,14 @@ def test_arrays_of_terms_with_one_level_and_of_unknown_values(spark, scratch):
     odd = spark.createDataFrame([(4, "y", "p", 5), (5, None, None, 6)], schema)
     assert levels.encode(odd, ["k"]).count() == 0
     assert {r.k: r.features for r in levels.encode(odd, ["k"], keep_invalid=True).collect()} == {4: [0, 5, 0, 1], 5: [0, 6, 0, 0]}
+
+
+def test_vectors_are_written_in_one_step_for_all_terms(spark):
+    rows = spark.createDataFrame([("a", "x", 0, 1), ("b", "x", 7, 0), ("b", "x", 2, 0)], "A string, B string, n int, y int")
+    encoder = FormulaEncoder(Formula("y", ("A", "B", "n"))).fit(rows)
+    vectors = encoder.to_vectors(rows, ["n"])
+    assert "UDF(" not in vectors._jdf.queryExecution().toString()
+    assert {r.n: (r.features.toArray().tolist(), r.label) for r in vectors.collect()} == {
+        0: ([0.0, 0.0], 1.0), 7: ([1.0, 7.0], 0.0), 2: ([1.0, 2.0], 0.0)}
+    with pytest.raises(Exception, match="A has a null or a value that is not a level"):
+        encoder.to_vectors(rows.withColumn("A", F.lit("c"))).collect()
