@@ -192,3 +192,10 @@ def test_training_vectors_are_on_disk_in_partitions_of_few_rows(spark, monkeypat
     assert train.rdd.getNumPartitions() == 100
     assert train.storageLevel.useDisk and not train.storageLevel.useMemory
     train.unpersist()
+
+
+def test_current_flights_are_shuffled_once(spark):
+    records = spark.range(40).select("id", F.col("id").alias("v")).repartition(3).select(
+        F.col("id").alias("FLIGHT_ID"), F.col("id").alias("INGESTED_AT"), "v").localCheckpoint()
+    plan = presets.sorted_current(records, ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
