@@ -194,6 +194,14 @@ def test_training_vectors_are_on_disk_in_partitions_of_few_rows(spark, monkeypat
     train.unpersist()
 
 
+def test_tasks_for_current_flights_grow_with_the_deliveries(spark, scratch, monkeypatch):
+    records = spark.range(400).select((F.col("id") % 200).alias("FLIGHT_ID"), F.col("id").alias("INGESTED_AT"), F.col("id").alias("v"))
+    monkeypatch.setattr(presets, "TASK_DELIVERIES", 20)
+    found = presets.prepare_current(records, f"{scratch}/current", ["v"])
+    assert len(found.inputFiles()) == 20
+    assert sorted(map(tuple, found.collect())) == [(i, i + 200) for i in range(200)]
+
+
 def test_current_flights_are_shuffled_once(spark):
     records = spark.range(40).select("id", F.col("id").alias("v")).repartition(3).select(
         F.col("id").alias("FLIGHT_ID"), F.col("id").alias("INGESTED_AT"), "v").localCheckpoint()
