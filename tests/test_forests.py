@@ -8,7 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from contrail.plans import forests
-from contrail.plans.models import FOREST_PARAMS, fit, fit_forest, score
+from contrail.plans.models import FOREST_PARAMS, fit, fit_forest, fit_forests_by_fold, score
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,16 @@ def test_counts_below_zero_and_dense_vectors(spark):
     model = fit_forest(few, numTrees=1)
     assert score(model, few, ["label"]).where("label != prediction").count() == 0
     assert FOREST_PARAMS["numTrees"] == 20
+
+
+def test_forests_without_a_fold_share_their_passes(spark, monkeypatch):
+    """Made-up rows: label 1 above 5, except in fold 1, whose values and labels differ."""
+    few = [(Vectors.dense(float(i), 1.0), float(i > 5), 0) for i in range(1, 11)] + [(Vectors.dense(i + 0.5, 1.0), float(i < 3), 1) for i in range(1, 11)]
+    rows = spark.createDataFrame(few * 20, ["features", "label", "fold"])
+    passes, count = [], forests._label_counts
+    monkeypatch.setattr(forests, "_label_counts", lambda *a: passes.append(1) or count(*a))
+    by_fold = fit_forests_by_fold(rows, F.col("fold"), [1, 0], numTrees=1, maxDepth=2)
+    assert len(passes) == 2
+    assert ["feature 0 <= 5.5" in by_fold[0].toDebugString, "feature 0 <= 3.0" in by_fold[1].toDebugString] == [True, True]
+    for model, own in zip(by_fold, (0, 1), strict=True):
+        assert score(model, rows.where(F.col("fold") == own), ["label"]).where("label != prediction").count() == 0
