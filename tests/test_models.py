@@ -207,3 +207,10 @@ def test_current_flights_are_shuffled_once(spark):
         F.col("id").alias("FLIGHT_ID"), F.col("id").alias("INGESTED_AT"), "v").localCheckpoint()
     plan = presets.sorted_current(records, ["v"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_both_classifiers_score_the_same_stored_vectors(spark, tables, scratch, monkeypatch):
+    stored, score = [], presets.score
+    monkeypatch.setattr(presets, "score", lambda model, vectors, keep: stored.append(vectors.storageLevel.useDisk) or score(model, vectors, keep))
+    runs = presets.run_presets(read_flight_records(spark, tables["sf0.001"]), scratch, (TARGETS[1],))
+    assert stored == [True, True] and len(runs[TARGETS[1].column].scored) == 2
