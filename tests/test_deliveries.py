@@ -106,3 +106,10 @@ def test_one_restricted_table_is_read_from_several_threads(spark):
     with ThreadPoolExecutor(4) as pool:
         found = list(pool.map(lambda n: sorted(r[0] for r in kept.where(f"FLIGHT_ID <> {n + 9}").collect()), range(60)))
     assert found == [[0, 1]] * 60
+
+
+def test_parts_that_form_no_date_give_none(spark):
+    parts = [(2024, 2, 29), (2023, 2, 29), (2024, 13, 1), (2024, 1, 0), (10000, 1, 1), (-1, 1, 1), (33, 4, 5), (None, 1, 1), (2024, None, 1)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(parts)], "i int, YEAR int, MONTH int, DAY int")
+    found = dict(map(tuple, rows.select("i", deliveries.flight_date()).collect()))
+    assert {parts[i]: d for i, d in found.items() if d} == {(2024, 2, 29): dt.date(2024, 2, 29), (33, 4, 5): dt.date(33, 4, 5)}

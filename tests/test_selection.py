@@ -129,3 +129,10 @@ def test_trial_with_and_without_recent_delays(spark, tables):
     rows = {(r.algorithm, r.with_history): r for r in jobs.recent_delay_trial(spark, tables["sf0.001"]).collect()}
     assert len(rows) == 4 and len({tuple(r)[2:5] for r in rows.values()}) == 1
     assert all(0 < r.roc_auc < 1 and 0 < r.n_with_history <= r.n_scored for r in rows.values())
+
+
+def test_flights_are_scored_once_for_ranking(spark, tables, monkeypatch):
+    plans, rank = [], selection.roc_areas
+    monkeypatch.setattr(selection, "roc_areas", lambda rows, by: plans.append(rows._jdf.queryExecution().toString()) or rank(rows, by))
+    assert jobs.recent_delay_trial(spark, tables["sf0.001"]).count() == 4
+    assert len(plans) == 4 and not any("MapInArrow" in p or "InMemoryRelation" in p for p in plans)
